@@ -78,6 +78,17 @@ def text_words(body: Column | str) -> Column:
     return F.filter(F.split(kept, "[ \r\n]+", -1), lambda w: w != "")
 
 
+def line_words(line: Column | str) -> Column:
+    """All words of one line (no terminators inside) as an array.
+
+    Same as cleaning the whole line, splitting at spaces and dropping empty
+    tokens; any ``\\r`` or ``\\n`` inside the value is deleted like other
+    characters.  NULL for a NULL line.
+    """
+    kept = F.lower(F.regexp_replace(_col(line), DROP_PATTERN, ""))
+    return F.filter(F.split(kept, " +", -1), lambda w: w != "")
+
+
 def blank_line(line: Column | str) -> Column:
     """True when a raw line cleans to the empty string."""
     return ~_col(line).rlike("[A-Za-z0-9]")

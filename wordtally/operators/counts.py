@@ -44,25 +44,26 @@ def sum_by_key(
 
 
 def group_values(
-    df: DataFrame, key: str = "word", value: str = "n", out: str = "ns"
+    df: DataFrame, key: str | Sequence[str] = "word", value: str = "n", out: str = "ns"
 ) -> DataFrame:
-    """``key, ns``: every non-NULL value of a key in one ascending list.
+    """``key..., ns``: every non-NULL value of a key in one ascending list.
 
     Values are first counted per (key, value) with a map-side partial
     aggregate, so what crosses the shuffle is one row per distinct value and
     task rather than one per input row.  The list itself is rebuilt from those
     (value, multiplicity) pairs; only the final row of a key holds it whole.
+    Never count through these lists: use :func:`sum_by_key` or
+    :func:`word_counts`, which stay two-phase.
     """
-    runs = (
-        df.groupBy(key, value)
-        .agg(F.count(F.lit(1)).alias("_times"))
-    )
-    return runs.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    runs = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_times"))
+    gathered = runs.groupBy(*keys).agg(
         F.sort_array(
             F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), "_times")))
         ).alias("_runs")
-    ).select(
-        key,
+    )
+    return gathered.select(
+        *keys,
         F.flatten(
             F.transform("_runs", lambda r: F.array_repeat(r["v"], r["_times"].cast("int")))
         ).alias(out),
