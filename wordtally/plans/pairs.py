@@ -81,12 +81,12 @@ def merged_pair_totals(pairs: DataFrame) -> DataFrame:
     return batch_totals(first_deliveries(with_file_order(pairs)))
 
 
-def merge_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_word_pairs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, cnt``: running totals with every batch applied exactly once (batch form).
 
     The streaming form, which upserts each micro-batch into a totals table
     and records applied batches, is
-    :func:`wordtally.streaming.pairs.merge_pairs_stream`.
+    :func:`wordtally.streaming.pairs.merge_word_pairs`.
     """
     return merged_pair_totals(read_table(spark, data_dir, "word_pairs"))
 
