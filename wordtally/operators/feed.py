@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import line_words, utc_hour_start
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-# How long after its window's end a line may arrive and still count.
-ALLOWED_LATENESS = F.expr("INTERVAL 1 HOUR")
+# Window length and how long after its window's end a line may arrive and still count.
+WINDOW = "INTERVAL 1 HOUR"
+ALLOWED_LATENESS = "INTERVAL 1 HOUR"
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def window_start(written_at: str = "written_at") -> Column:
 
 def is_late(written_at: str = "written_at", received_at: str = "received_at") -> Column:
     """True when a line arrived more than the allowed lateness after its window's end."""
-    return F.col(received_at) > window_start(written_at) + HOUR + ALLOWED_LATENESS
+    deadline = window_start(written_at) + F.expr(WINDOW) + F.expr(ALLOWED_LATENESS)
+    return F.col(received_at) > deadline
 
 
 def with_window(lines: DataFrame) -> DataFrame:

@@ -17,22 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _truncate(counter: pd.Series, m: int) -> pd.Series:
-    """Keep the ``m`` largest counters, all lowered by the (m+1)-th value."""
-    if len(counter) <= m:
-        return counter
-    cut = counter.nlargest(m + 1).iloc[-1]
-    kept = counter[counter > cut] - cut
-    return kept
-
-
 def _summarise(m: int, column: str):
+    """Per-task summary function; self-contained so it ships by value to Python workers."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = pd.Series(dtype="int64")
         for batch in batches:
-            vc = batch[column].value_counts()
-            counter = counter.add(vc, fill_value=0).astype("int64")
-            counter = _truncate(counter, m)
+            counter = counter.add(batch[column].value_counts(), fill_value=0).astype("int64")
+            if len(counter) > m:
+                # Keep the m largest counters, all lowered by the (m+1)-th value.
+                cut = counter.nlargest(m + 1).iloc[-1]
+                counter = counter[counter > cut] - cut
         yield pd.DataFrame({column: counter.index.astype(object), "cnt": counter.values.astype("int64")})
 
     return run
