@@ -30,7 +30,12 @@ EOL = r"\r\n|\r|\n"
 FINAL_EOL = r"(?:\r\n|\r|\n)\z"
 # Characters that survive cleaning: ASCII letters, digits and the space.
 KEEP = "A-Za-z0-9 "
-DROP_PATTERN = f"[^{KEEP}]+"
+# The same set for deletion.  Without flags, Java's \p{Alnum} is exactly
+# [A-Za-z0-9]; as a negated class it runs several times faster than the
+# spelled-out ranges, which dominates the cost of cleaning a corpus.
+DROP_PATTERN = r"[^\p{Alnum} ]+"
+# Deletion for whole bodies, keeping line terminators so words never fuse across lines.
+BODY_DROP_PATTERN = r"[^\p{Alnum} \r\n]+"
 SPACE_RUNS = " {2,}"
 # Runs of kept characters, as matched on a raw line.
 RUN_PATTERN = f"[{KEEP}]+"
@@ -74,7 +79,7 @@ def text_words(body: Column | str) -> Column:
     over the body replaces one pass per line, which is what makes corpus-wide
     counts cheap.
     """
-    kept = F.lower(F.regexp_replace(_col(body), f"[^{KEEP}\r\n]+", ""))
+    kept = F.lower(F.regexp_replace(_col(body), BODY_DROP_PATTERN, ""))
     return F.filter(F.split(kept, "[ \r\n]+", -1), lambda w: w != "")
 
 

@@ -109,13 +109,14 @@ CORPUS_WORD_COUNTS_SQL = CORPUS_CTES + "SELECT word, cnt FROM counts"
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``word, cnt``: the whole frequency table, written to ``output`` (overwritten).
+    """``word, cnt``: the whole frequency table, written as a Parquet table.
 
-    Returns the table as read back from ``output`` (default: a folder under
-    the session's checkpoint folder).
+    ``output`` must not exist yet (default: a new folder under the session's
+    checkpoint folder); nothing is overwritten.  Returns the table as read
+    back from it.
     """
-    target = output or job_dir(spark, "corpus_word_counts", "table")
-    _corpus_counts(spark, data_dir).write.mode("overwrite").parquet(target)
+    target = output or job_dir(spark, "corpus_word_counts")
+    _corpus_counts(spark, data_dir).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -375,9 +376,13 @@ CLEAN_CORPUS_LINES_SQL = CORPUS_CTES + "SELECT text_id, line_no::BIGINT AS line_
 
 
 def clean_corpus_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """``text_id, line_no, line``: every line cleaned, written to ``output`` (overwritten)."""
-    target = output or job_dir(spark, "clean_corpus_lines", "table")
-    clean_lines(split_lines_of(_texts(spark, data_dir))).write.mode("overwrite").parquet(target)
+    """``text_id, line_no, line``: every line cleaned, written as a new Parquet table.
+
+    ``output`` must not exist yet (default: a new folder under the session's
+    checkpoint folder).
+    """
+    target = output or job_dir(spark, "clean_corpus_lines")
+    clean_lines(split_lines_of(_texts(spark, data_dir))).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

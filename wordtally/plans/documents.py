@@ -8,7 +8,7 @@ from wordtally.operators.corpus import words
 from wordtally.operators.counts import word_counts
 from wordtally.operators.ranking import top_counts
 from wordtally.plans.corpus import CORPUS_CTES
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, spread
 
 DOCUMENTS_MOST_COMMON_WORDS_SQL = (
     CORPUS_CTES.replace("SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY text_id) = 1",
@@ -22,6 +22,11 @@ FROM counts ORDER BY cnt DESC, word LIMIT 15
 
 
 def documents_most_common_words(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """``rank, word, cnt``: the ``k`` most frequent words of ``documents.text``; every row counts."""
-    docs = read_table(spark, data_dir, "documents")
+    """``rank, word, cnt``: the ``k`` most frequent words of ``documents.text``; every row counts.
+
+    ``doc_id`` is unique, so there is no de-duplication shuffle; when the scan
+    yields fewer splits than the cluster has cores (one large row group) the
+    rows are spread first so the tokenizing runs on every core.
+    """
+    docs = spread(read_table(spark, data_dir, "documents"))
     return top_counts(word_counts(words(docs, body="text")), k)

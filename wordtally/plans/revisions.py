@@ -130,13 +130,15 @@ def load_texts_checked(spark: SparkSession, data_dir: str, work: str | None = No
     The stored schema must equal the declared one (else
     :class:`wordtally.sources.tables.SchemaMismatch`).  Rows with a NULL body
     go to ``<work>/quarantine`` with a ``reason``; usable rows, copies merged,
-    go to ``<work>/texts``, which is returned.
+    go to ``<work>/texts``, which is returned.  ``work`` (default: a new
+    folder under the session's checkpoint folder) must not hold either table
+    yet; nothing is overwritten.
     """
     folder = (work or job_dir(spark, "load_texts_checked")).rstrip("/")
     texts = read_table(spark, data_dir, "texts", strict=True)
     bad = texts.where(F.col("body").isNull()).withColumn("reason", F.lit("body is NULL"))
-    bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     good = distinct_rows(texts.where(F.col("body").isNotNull()), "text_id")
-    good.write.mode("overwrite").parquet(f"{folder}/texts")
+    good.write.mode("errorifexists").parquet(f"{folder}/texts")
     return spark.read.schema(TEXTS).parquet(f"{folder}/texts")
 

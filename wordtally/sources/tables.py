@@ -107,3 +107,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = Fal
     if strict:
         check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+
+    A table stored as one large row group is scanned by a single task, which
+    would then do all the per-row text work alone.  When the scan already has
+    enough splits -- the normal case for large inputs -- nothing changes and
+    no shuffle is added.  Default: the cluster's default parallelism.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -1,22 +1,25 @@
-"""Small filesystem helpers and versioned snapshot tables.
-
-A *versioned table* is a folder of complete snapshots ``v=<n>``, each a
-Parquet table finished with ``_SUCCESS``.  Streaming jobs that upsert write
-the new state of the table for micro-batch ``n`` into ``v=<n>``, computed
-from the newest snapshot below ``n``.  Replaying a micro-batch after a
-failure rewrites the same snapshot from the same inputs, so the result is
-applied exactly once; readers always take the newest finished snapshot.
+"""Small filesystem helpers and write-once tables for exactly-once sinks.
+
+A *versioned table* is a folder of complete snapshots, one per micro-batch
+``n``.  Streaming jobs that upsert write the new state of the table for
+micro-batch ``n``, computed from the newest snapshot below ``n``.  An *epoch
+log* is an append-only table with one part per micro-batch.
+
+Nothing is ever overwritten or deleted.  Each write goes to a fresh attempt
+folder and counts once it holds ``_SUCCESS``; a micro-batch replayed after a
+failure finds its finished attempt and writes nothing, and one that died
+half-way leaves an unfinished attempt that readers ignore.  Either way every
+micro-batch is applied exactly once.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-
-_VERSION = re.compile(r"^v=(\d+)$")
-
+from pyspark.sql import functions as F
 
 def _local(path: str) -> str | None:
     if path.startswith("file:"):
@@ -45,71 +48,89 @@ def is_file(path: str) -> bool:
         return False
 
 
+def _finished_attempts(root: str, prefix: str) -> dict[int, str]:
+    """``{n: path}`` of the first finished ``<prefix><n>/attempt=<id>`` folder of each n."""
+    filesystem_, inner = filesystem(root)
+    try:
+        infos = filesystem_.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+    except (OSError, ValueError):
+        return {}
+    pattern = re.compile(rf"^{re.escape(prefix)}(\d+)$")
+    found: dict[int, str] = {}
+    for info in infos:
+        m = pattern.match(info.base_name)
+        if not m or info.type != fs.FileType.Directory:
+            continue
+        attempts = filesystem_.get_file_info(fs.FileSelector(info.path, allow_not_found=True))
+        for attempt in sorted(a.base_name for a in attempts if a.type == fs.FileType.Directory):
+            if not attempt.startswith("attempt="):
+                continue
+            done = filesystem_.get_file_info(f"{info.path}/{attempt}/_SUCCESS")
+            if done.type == fs.FileType.File:
+                found[int(m.group(1))] = f"{root}/{info.base_name}/{attempt}"
+                break
+    return found
+
+
+def _write_once(df: DataFrame, folder: str, finished: dict[int, str], n: int) -> None:
+    """Write ``df`` as a new attempt under ``folder`` unless ``n`` is already finished."""
+    if n in finished:
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
 class VersionedTable:
     """A table kept as numbered, complete snapshots under ``root``."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+    def _snapshots(self) -> dict[int, str]:
+        return _finished_attempts(self.root, "v=")
 
     def versions(self) -> list[int]:
-        filesystem_, inner = filesystem(self.root)
-        try:
-            infos = filesystem_.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-        except (OSError, ValueError):
-            return []
-        found = []
-        for info in infos:
-            m = _VERSION.match(info.base_name)
-            if m and info.type == fs.FileType.Directory:
-                done = filesystem_.get_file_info(f"{info.path}/_SUCCESS")
-                if done.type == fs.FileType.File:
-                    found.append(int(m.group(1)))
-        return sorted(found)
+        return sorted(self._snapshots())
 
     def latest(self, below: int | None = None) -> int | None:
         vs = [v for v in self.versions() if below is None or v < below]
         return vs[-1] if vs else None
 
     def read(self, spark: SparkSession, version: int | None = None, schema=None) -> DataFrame | None:
-        v = self.latest() if version is None else version
+        snapshots = self._snapshots()
+        v = max(snapshots) if version is None and snapshots else version
         if v is None:
             if schema is None:
                 return None
             return spark.createDataFrame([], schema)
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self.path(v))
+        return reader.parquet(snapshots[v])
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        """Record ``df`` as snapshot ``version``; a no-op when it is already recorded."""
+        _write_once(df, f"{self.root}/v={version}", self._snapshots(), version)
 
 
 class EpochLog:
-    """An append-only table with one ``epoch=<n>`` partition per micro-batch.
+    """An append-only table with one part per micro-batch.
 
-    Writing epoch ``n`` overwrites only that partition, so a replayed
-    micro-batch replaces its own rows; readers of a micro-batch look only at
-    partitions below their own epoch.
+    Writing epoch ``n`` twice keeps the first finished write, so a replayed
+    micro-batch adds nothing; readers of a micro-batch look only at epochs
+    below their own.
     """
 
     def __init__(self, root: str, schema: str):
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _exists(self) -> bool:
-        filesystem_, inner = filesystem(self.root)
-        return filesystem_.get_file_info(inner).type == fs.FileType.Directory
-
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        """All finished epochs (below ``below``) with an ``epoch`` column."""
+        parts = {n: p for n, p in _finished_attempts(self.root, "epoch=").items() if below is None or n < below}
         full = f"{self.schema}, epoch long"
-        if not self._exists():
+        if not parts:
             return spark.createDataFrame([], full)
-        df = spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-        if below is not None:
-            df = df.where(df["epoch"] < below)
-        return df
+        df = spark.read.schema(self.schema).parquet(*parts.values())
+        file_epoch = F.regexp_extract(F.col("_metadata.file_path"), r"/epoch=(\d+)/attempt=", 1).cast("long")
+        return df.withColumn("epoch", file_epoch)
 
     def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+        _write_once(df, f"{self.root}/epoch={epoch}", _finished_attempts(self.root, "epoch="), epoch)
