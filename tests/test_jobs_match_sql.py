@@ -52,6 +52,8 @@ BATCH = [
     (lists.word_list_plurals, lists.WORD_LIST_PLURALS_SQL),
     (lists.list_word_pairs, lists.LIST_WORD_PAIRS_SQL),
     (lists.clean_word_list_counts, lists.CLEAN_WORD_LIST_COUNTS_SQL),
+    (lists.list_word_groups, lists.LIST_WORD_GROUPS_SQL),
+    (lists.map_column, lists.MAP_COLUMN_SQL),
     (pairs.group_pair_values, pairs.GROUP_PAIR_VALUES_SQL),
     (pairs.grouped_pair_sums, pairs.GROUPED_PAIR_SUMS_SQL),
     (pairs.sum_pairs_by_word, pairs.SUM_PAIRS_BY_WORD_SQL),

@@ -103,6 +103,12 @@ def list_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_with_one(lists).select("list_id", "pos", "word", "n")
 
 
+LIST_WORD_GROUPS_SQL = """
+SELECT list_id, word, list_transform(range(count(*)), lambda x: 1::BIGINT) AS ns, count(*)::BIGINT AS total
+FROM word_lists WHERE word IS NOT NULL GROUP BY list_id, word
+"""
+
+
 def list_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """``list_id, word, ns, total``: per list and element, its weights gathered.
 
@@ -132,6 +138,9 @@ def clean_word_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(cleaned, by=["list_id"])
 
 
+MAP_COLUMN_SQL = "SELECT list_id, pos, word, word || 's' AS mapped FROM word_lists"
+
+
 def map_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """``list_id, pos, word, mapped``: a caller's function applied to every element.
 
