@@ -3,7 +3,7 @@
 import os
 
 from wordtally.plans import corpus
-from wordtally.plans.textfiles import most_common_words_in_folder, text_lines_in_folder
+from wordtally.plans.textfiles import most_common_words_in_folder, text_lines_in_folder, word_counts_by_file
 from wordtally.sources.textfiles import read_text_lines
 
 # A six-line sample text, made up for the test.
@@ -32,6 +32,16 @@ def test_sample_file_counts(spark, scratch):
     assert {r["text_id"] for r in lines} == {1}
 
 
+def test_word_counts_by_file(spark, scratch):
+    _write(scratch, "1.txt", "".join(line + "\n" for line in SAMPLE))
+    _write(scratch, "2.txt", "Zinc\r\nzinc, ZINC\n\n")
+    _write(scratch, "3.txt", "")
+    got = sorted(tuple(r) for r in word_counts_by_file(spark, scratch).collect())
+    first = [(1, w, c) for w, c in [("9", 1), ("at", 2), ("gulls", 2), ("its", 1), ("lowtide", 1),
+                                     ("pier", 2), ("sky", 1), ("the", 4), ("tide", 2), ("zinc", 2)]]
+    assert got == sorted(first + [(2, "zinc", 3)])
+
+
 def test_mixed_terminators(spark, scratch):
     _write(scratch, "2.txt", "x\r\ny\rz\n\nw\n")
     lines = read_text_lines(spark, scratch).orderBy("idx").collect()

@@ -30,3 +30,15 @@ def most_common_words_in_folder(spark: SparkSession, folder: str, k: int = 15) -
     """
     ws = spark.read.text(folder).select(F.explode(line_words("value")).alias("word"))
     return top_counts(word_counts(ws), k)
+
+
+def word_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``text_id, word, cnt``: the frequency table of every ``<text_id>.txt`` file in ``folder``.
+
+    Counted per (file, word) with a map-side partial count, so a very large
+    file costs one partial row per word and task, never one row per line.
+    """
+    lines = spark.read.text(folder).select(
+        file_stem_id(F.col("_metadata.file_path")).alias("text_id"), F.explode(line_words("value")).alias("word")
+    )
+    return word_counts(lines, by=["text_id"])

@@ -41,6 +41,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def file_stem_id(file_path: str = "file_path") -> F.Column:
+def file_stem_id(file_path: str | F.Column = "file_path") -> F.Column:
     """BIGINT parsed from a file name of the form ``<digits>.txt``."""
-    return F.regexp_extract(F.col(file_path), r"([0-9]+)\.txt$", 1).cast("long")
+    path = F.col(file_path) if isinstance(file_path, str) else file_path
+    return F.regexp_extract(path, r"([0-9]+)\.txt$", 1).cast("long")
