@@ -24,13 +24,19 @@ from wordtally.functions.text import (
 )
 
 
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key``; rows sharing a key are copies of each other.
-
-    Spark plans this as an aggregate with a map-side partial step, so even a
-    key with very many copies reaches its reducer as one row per map task.
+def distinct_rows(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``key, columns...``: one row per ``key``, where rows sharing a key are exact copies.
+
+    Because copies are identical, dropping exact duplicates of the whole
+    (projected) row leaves one row per key.  Spark plans that as a hash
+    aggregate keyed by the row, with a map-side partial step: a key with very
+    many copies reaches its reducer as one row per map task, and long text
+    values are hashed, never sorted (keeping "the first" value per key would
+    need a sort-based aggregate over every body).  Name only the columns the
+    job uses, so the scan reads nothing more; default: all columns.
     """
-    return df.dropDuplicates([key])
+    rest = [c for c in (columns if columns is not None else df.columns) if c != key]
+    return df.select(key, *rest).distinct()
 
 
 def split_text_lines(

@@ -17,15 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import line_words, utc_hour_start
+from wordtally.operators.corpus import distinct_rows
 
 # Window length and how long after its window's end a line may arrive and still count.
 WINDOW = "INTERVAL 1 HOUR"
 ALLOWED_LATENESS = "INTERVAL 1 HOUR"
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (copies are identical)."""
-    return feed.dropDuplicates(["line_id"])
+def distinct_lines(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``line_id, columns...``: one row per ``line_id`` (copies are identical).
+
+    See :func:`wordtally.operators.corpus.distinct_rows`: a hash aggregate
+    over the projected row, never a sort of the lines.
+    """
+    return distinct_rows(feed, "line_id", columns)
 
 
 def feed_words(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -79,8 +79,9 @@ WITH t AS (
 """
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, data_dir, "texts"), "text_id")
+def _texts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``text_id, columns...`` (default ``body``), one row per ``text_id``."""
+    return distinct_rows(read_table(spark, data_dir, "texts"), "text_id", columns or ("body",))
 
 
 def _corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +252,7 @@ SELECT collection, word, count(*)::BIGINT AS cnt FROM words GROUP BY collection,
 
 def collection_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``collection, word, cnt``: frequency table per collection (NULL is a group)."""
-    return word_counts(words(_texts(spark, data_dir), keep=["collection"]), by=["collection"])
+    return word_counts(words(_texts(spark, data_dir, "collection", "body"), keep=["collection"]), by=["collection"])
 
 
 TOP_WORDS_BY_COLLECTION_SQL = CORPUS_CTES + """
@@ -284,7 +285,7 @@ SELECT lang, rank, word, cnt FROM (
 
 def top_words_by_lang(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """``lang, rank, word, cnt``: top words per normalised declared language."""
-    texts = _texts(spark, data_dir).withColumn("lang", _lang_key())
+    texts = _texts(spark, data_dir, "lang", "body").withColumn("lang", _lang_key())
     counts = word_counts(words(texts, keep=["lang"]), by=["lang"])
     return top_counts_per_group(counts, ["lang"], k)
 
@@ -315,7 +316,7 @@ def shared_vocabulary_by_collection(spark: SparkSession, data_dir: str) -> DataF
     those ranked after it.
     """
     vocab = (
-        words(_texts(spark, data_dir), keep=["collection"])
+        words(_texts(spark, data_dir, "collection", "body"), keep=["collection"])
         .where(F.col("collection").isNotNull())
         .select("collection", "word")
         .distinct()
@@ -520,7 +521,7 @@ def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("long")
     )
     starts = prefix_offsets(per_text, "text_id", "n", out="start").select("text_id", "start")
-    lines = split_lines_of(distinct_rows(raw, "text_id"))
+    lines = split_lines_of(distinct_rows(raw, "text_id", ["body"]))
     return lines.join(starts, "text_id").withColumn("idx", F.col("start") + F.col("line_no")).drop("start")
 
 

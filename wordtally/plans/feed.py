@@ -38,8 +38,9 @@ WITH f AS (
 """
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_lines(read_table(spark, data_dir, "feed_lines"))
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``line_id, columns...``, one row per ``line_id``; only those columns are read."""
+    return distinct_lines(read_table(spark, data_dir, "feed_lines"), columns)
 
 
 FEED_DAILY_WORD_COUNTS_SQL = FEED_CTES + """
@@ -49,7 +50,7 @@ SELECT (written_at AT TIME ZONE 'UTC')::DATE AS day, word, count(*)::BIGINT AS c
 
 def feed_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``day, word, cnt``: word counts per UTC day of writing, late lines included."""
-    lines = _lines(spark, data_dir).withColumn("day", utc_day("written_at"))
+    lines = _lines(spark, data_dir, "written_at", "line").withColumn("day", utc_day("written_at"))
     return word_counts(feed_words(lines, keep=["day"]), by=["day"])
 
 
@@ -64,7 +65,7 @@ SELECT source_id, rank, word, cnt FROM (
 
 def feed_source_top_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """``source_id, rank, word, cnt``: the ``k`` most frequent words of each source."""
-    counts = word_counts(feed_words(_lines(spark, data_dir), keep=["source_id"]), by=["source_id"])
+    counts = word_counts(feed_words(_lines(spark, data_dir, "source_id", "line"), keep=["source_id"]), by=["source_id"])
     return top_counts_per_group(counts, ["source_id"], k)
 
 
@@ -86,7 +87,7 @@ def feed_words_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     per-(source, word) count, so no distinct-count state holds a hot
     source's whole vocabulary in one task.
     """
-    lines = _lines(spark, data_dir)
+    lines = _lines(spark, data_dir, "source_id", "written_at", "line")
     per_source = lines.groupBy("source_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.min("written_at").alias("first_written"),
@@ -122,7 +123,7 @@ def feed_numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     (source_id, line_no) order from range partitions, and each source's
     smallest position -- one row per source -- is subtracted.
     """
-    keys = _lines(spark, data_dir).select("line_id", "source_id", "line_no")
+    keys = _lines(spark, data_dir, "source_id", "line_no")
     placed = global_positions(keys, [F.col("source_id").asc(), F.col("line_no").asc()], out="_pos")
     firsts = placed.groupBy("source_id").agg(F.min("_pos").alias("_first"))
     return placed.join(firsts, "source_id").select(
@@ -146,7 +147,7 @@ def source_kind_top_words(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     ``sources`` sees one row per source and word instead of one per
     occurrence.
     """
-    per_source = word_counts(feed_words(_lines(spark, data_dir), keep=["source_id"]), by=["source_id"])
+    per_source = word_counts(feed_words(_lines(spark, data_dir, "source_id", "line"), keep=["source_id"]), by=["source_id"])
     kinds = read_table(spark, data_dir, "sources").select("source_id", "kind")
     per_kind = per_source.join(kinds, "source_id", "left").groupBy("kind", "word").agg(
         F.sum("cnt").cast("long").alias("cnt")

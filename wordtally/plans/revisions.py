@@ -78,7 +78,7 @@ def text_revision_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     per task before shuffling.  Only those texts' bodies are then counted,
     per (path, word), and the two sides are compared with a full outer join.
     """
-    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id")
+    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["path", "loaded_at", "body"])
     loads = texts.select("path", "text_id", "loaded_at")
     order = Window.partitionBy("path").orderBy(F.col("loaded_at").desc(), F.col("text_id").desc())
     last_two = loads.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= 2)

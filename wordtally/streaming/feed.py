@@ -196,7 +196,7 @@ def _closed_and_open(
     """Final rows from the table and the distinct input lines of windows still open."""
     closed = spark.read.schema(schema).parquet(f"{folder}/table")
     last = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
-    lines = distinct_lines(read_table(spark, data_dir, "feed_lines"))
+    lines = distinct_lines(read_table(spark, data_dir, "feed_lines"), ["written_at", "received_at", "line"])
     if last is not None:
         lines = lines.where(F.col("written_at") >= F.timestamp_micros(F.lit(last + 3_600_000_000)))
     return closed, lines

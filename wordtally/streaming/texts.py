@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtally.operators.corpus import words
+from wordtally.operators.corpus import distinct_rows, words
 from wordtally.operators.counts import word_counts
 from wordtally.streaming.feed import run_to_end
 from wordtally.streaming.sources import stream_table
@@ -72,7 +72,7 @@ def _newest(loaded_at: str = "loaded_at", text_id: str = "text_id") -> F.Column:
 
 def apply_loads(spark: SparkSession, tables: LoadTables, batch: DataFrame, epoch: int) -> None:
     """Apply one micro-batch of ``texts`` rows (see the module docstring)."""
-    rows = batch.dropDuplicates(["text_id"]).persist()
+    rows = distinct_rows(batch, "text_id", ["path", "loaded_at", "body"]).persist()
     try:
         known = tables.loads.read(spark, below=epoch).select("text_id")
         fresh = rows.join(known, "text_id", "left_anti")
