@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import (
     append_suffix,
     blank_line,
+    blank_line_count,
     char_length,
     clean_line,
     extract_runs,
@@ -71,6 +72,28 @@ def test_split_lines_terminators(spark):
     assert _one(spark, None, line_count) == 0
 
 
+@pytest.mark.parametrize(
+    "body,lines,blanks",
+    [
+        ("x\r\ny\rz\n\nw\n", 5, 1),
+        ("a\r\n\r\nb", 3, 1),
+        ("\n", 1, 1),
+        ("* * *\n--\r\n  x  \r", 3, 2),
+        ("no terminator", 1, 0),
+        ("", 0, 0),
+        (None, 0, 0),
+    ],
+)
+def test_line_and_blank_counts_match_split_lines(spark, body, lines, blanks):
+    df = spark.createDataFrame([(body,)], "b string")
+    row = df.select(
+        line_count("b").alias("n"),
+        blank_line_count("b").alias("k"),
+        F.coalesce(F.size(split_lines("b")), F.lit(0)).alias("split_n"),
+    ).first()
+    assert (row["n"], row["k"], row["split_n"]) == (lines, blanks, lines)
+
+
 def test_tokenize_keeps_one_empty_token_per_blank_line(spark):
     assert _one(spark, "", tokenize) == [""]
     assert _one(spark, "the tide the tide", tokenize) == ["the", "tide", "the", "tide"]

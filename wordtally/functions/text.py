@@ -37,6 +37,8 @@ DROP_PATTERN = r"[^\p{Alnum} ]+"
 # Deletion for whole bodies, keeping line terminators so words never fuse across lines.
 BODY_DROP_PATTERN = r"[^\p{Alnum} \r\n]+"
 SPACE_RUNS = " {2,}"
+# From the first ASCII letter or digit of a line to the line's end.
+NON_BLANK_LINE = r"\p{Alnum}[^\r\n]*"
 # Runs of kept characters, as matched on a raw line.
 RUN_PATTERN = f"[{KEEP}]+"
 
@@ -55,8 +57,21 @@ def split_lines(body: Column | str) -> Column:
 
 
 def line_count(body: Column | str) -> Column:
-    """Number of lines of a body (0 for NULL or empty)."""
-    return F.coalesce(F.size(split_lines(body)), F.lit(0)).cast("long")
+    """Number of lines of a body (0 for NULL or empty), without building the lines."""
+    b = _col(body)
+    terminators = F.regexp_count(F.regexp_replace(b, FINAL_EOL, ""), F.lit(EOL))
+    return F.coalesce(F.when(F.length(b) > 0, terminators + 1), F.lit(0)).cast("long")
+
+
+def blank_line_count(body: Column | str) -> Column:
+    """Number of lines of a body that clean to the empty string (0 for NULL or empty).
+
+    A line is blank exactly when it holds no ASCII letter or digit.  Each
+    other line has one match of :data:`NON_BLANK_LINE` (from its first letter
+    or digit to its end), so this is one counting pass over the body.
+    """
+    b = _col(body)
+    return (line_count(b) - F.coalesce(F.regexp_count(b, F.lit(NON_BLANK_LINE)), F.lit(0))).cast("long")
 
 
 def clean_line(line: Column | str) -> Column:

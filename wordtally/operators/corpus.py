@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import (
     EOL,
     FINAL_EOL,
-    blank_line,
+    blank_line_count,
     clean_line,
     line_count,
     split_lines,
@@ -98,17 +98,12 @@ def words(texts: DataFrame, body: str = "body", keep: Sequence[str] = ()) -> Dat
 def line_stats(texts: DataFrame, body: str = "body", keep: Sequence[str] = ("text_id",)) -> DataFrame:
     """Per body: ``lines``, ``blank_lines`` (lines cleaning to ''), ``words``.
 
-    Computed on arrays inside each row, so no line or word rows are shuffled.
+    Computed by counting passes over each body, so no line or word rows are
+    created or shuffled.
     """
-    lines = split_lines(body)
-    blanks = F.aggregate(
-        F.coalesce(lines, F.array().cast("array<string>")),
-        F.lit(0).cast("long"),
-        lambda acc, l: acc + F.when(blank_line(l), 1).otherwise(0),
-    )
     return texts.select(
         *keep,
         line_count(body).alias("lines"),
-        blanks.alias("blank_lines"),
+        blank_line_count(body).alias("blank_lines"),
         F.coalesce(F.size(text_words(body)), F.lit(0)).cast("long").alias("words"),
     )

@@ -19,7 +19,7 @@ from wordtally.functions.text import (
     clean_line,
     extract_runs as extract_runs_expr,
     label_line,
-    split_lines,
+    line_count,
     text_words,
 )
 from wordtally.operators.corpus import (
@@ -517,9 +517,7 @@ def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     then numbered ``start + line_no`` inside their own partition.
     """
     raw = read_table(spark, data_dir, "texts")
-    per_text = raw.groupBy("text_id").agg(F.max(F.size(split_lines("body"))).alias("n")).withColumn(
-        "n", F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    )
+    per_text = raw.groupBy("text_id").agg(F.max(line_count("body")).cast("long").alias("n"))
     starts = prefix_offsets(per_text, "text_id", "n", out="start").select("text_id", "start")
     lines = split_lines_of(distinct_rows(raw, "text_id", ["body"]))
     return lines.join(starts, "text_id").withColumn("idx", F.col("start") + F.col("line_no")).drop("start")
