@@ -513,14 +513,19 @@ def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each text's first index is the number of lines in all texts with a
     smaller ``text_id``: a prefix sum over one row per text (its line count,
-    taken from any copy), never over the lines themselves.  The lines are
-    then numbered ``start + line_no`` inside their own partition.
+    taken from any copy), never over the lines themselves.  The offsets are
+    joined to the texts, not to their lines: copies are merged in partitions
+    keyed by ``text_id`` alone, so only the small offsets table moves and is
+    hashed per partition (no sort of bodies); lines are split afterwards,
+    each numbered ``start + line_no`` where it is created.
     """
     raw = read_table(spark, data_dir, "texts")
     per_text = raw.groupBy("text_id").agg(F.max(line_count("body")).cast("long").alias("n"))
     starts = prefix_offsets(per_text, "text_id", "n", out="start").select("text_id", "start")
-    lines = split_lines_of(distinct_rows(raw, "text_id", ["body"]))
-    return lines.join(starts, "text_id").withColumn("idx", F.col("start") + F.col("line_no")).drop("start")
+    texts = distinct_rows(raw.select("text_id", "body").repartition("text_id"), "text_id", ["body"])
+    placed = texts.join(starts.hint("shuffle_hash"), "text_id")
+    lines = split_lines_of(placed, keep=("text_id", "start"))
+    return lines.withColumn("idx", F.col("start") + F.col("line_no")).drop("start")
 
 
 def corpus_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
