@@ -6,6 +6,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.pairs import batch_totals, first_deliveries, with_file_order
 from wordtally.operators.ranking import (
     count_order,
@@ -108,3 +109,12 @@ def test_top_k_plan_keeps_k_rows_per_task(spark):
     df = spark.range(1000).select((F.col("id") % 97).cast("string").alias("word"), F.col("id").alias("cnt"))
     plan = top_counts(df, 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).select((F.col("id") % 10).alias("k"))
+    joined = big.join(broadcast_if_small(small, max_rows=100), "k")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
+    assert broadcast_if_small(big, max_rows=100) is big

@@ -33,6 +33,7 @@ from wordtally.operators.corpus import (
     words,
 )
 from wordtally.operators.counts import distinct_values, project_counts, vocabulary_stats, word_counts
+from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.ranking import (
     count_order,
     global_positions,
@@ -219,12 +220,12 @@ ORDER BY cnt DESC, word LIMIT 15
 def top_words_without_stop_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """``rank, word, cnt``: top words after dropping every stop word of any language.
 
-    The stop list is a fixed, small table; it is broadcast into an anti join
-    applied to the frequency table (after the count), so the join touches one
-    row per distinct word.
+    The stop list is a small table; once its size is checked it is broadcast
+    into an anti join applied to the frequency table (after the count), so
+    the join touches one row per distinct word and moves no counts.
     """
-    stop = read_table(spark, data_dir, "stop_words").select("word").distinct()
-    counts = _corpus_counts(spark, data_dir).join(F.broadcast(stop), "word", "left_anti")
+    stop = broadcast_if_small(read_table(spark, data_dir, "stop_words").select("word").distinct())
+    counts = _corpus_counts(spark, data_dir).join(stop, "word", "left_anti")
     return top_counts(counts, k)
 
 

@@ -84,7 +84,8 @@ def text_revision_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     last_two = loads.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= 2)
     multi = last_two.groupBy("path").agg(F.max("rn").alias("n")).where(F.col("n") >= 2).select("path")
     picked = last_two.join(multi, "path", "left_semi").select("text_id", "rn")
-    chosen = texts.join(picked, "text_id")
+    # Hash the small side per partition so the bodies are never sorted for the join.
+    chosen = texts.join(picked.hint("shuffle_hash"), "text_id")
     counts = word_counts(words(chosen, keep=["path", "rn"]), by=["path", "rn"])
     new = counts.where(F.col("rn") == 1).select("path", "word", F.col("cnt").alias("new_cnt"))
     old = counts.where(F.col("rn") == 2).select("path", "word", F.col("cnt").alias("old_cnt"))
