@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.mapping import map_column
 from wordtally.functions.text import append_suffix
+from wordtally.operators.corpus import drop_empty
 from wordtally.operators.counts import (
     distinct_values,
     group_values,
+    mean_frequency,
     pair_with_one,
     project_counts,
+    row_count,
     sum_by_key,
     sum_grouped,
+    total_count,
+    vocabulary_size,
     vocabulary_stats,
     word_counts,
 )
@@ -106,3 +111,16 @@ def test_map_column_with_python_function(spark):
     assert [r["n"] for r in out.orderBy("pos").collect()] == [6, None, 6]
     with pytest.raises(TypeError):
         map_column(df, "word", lambda w: "constant")
+
+
+def test_scalar_operators(spark, five):
+    counts = word_counts(five)
+    assert row_count(five).first()[0] == 5
+    assert vocabulary_size(five).first()[0] == 3
+    assert total_count(counts).first()[0] == 5
+    assert mean_frequency(counts).first()[0] == pytest.approx(5 / 3)
+    tokens = words_from_list(spark, ["a", "", None, "b", ""])
+    assert row_count(tokens).first()[0] == 5
+    assert row_count(drop_empty(tokens)).first()[0] == 2
+    empty = word_counts(words_from_list(spark, []))
+    assert (total_count(empty).first()[0], mean_frequency(empty).first()[0]) == (0, None)

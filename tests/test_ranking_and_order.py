@@ -11,9 +11,12 @@ from wordtally.operators.pairs import batch_totals, first_deliveries, with_file_
 from wordtally.operators.ranking import (
     count_order,
     global_positions,
+    number_lines,
     prefix_offsets,
+    sort_by_word,
     top_counts,
     top_counts_per_group,
+    top_lexical,
 )
 from wordtally.operators.sketches import heavy_hitters
 
@@ -118,3 +121,15 @@ def test_broadcast_only_below_the_row_bound(spark):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 1000
     assert broadcast_if_small(big, max_rows=100) is big
+
+
+def test_number_lines_top_lexical_and_sort(spark):
+    # Tokens of a made-up six-line text, one row per token with its position.
+    tokens = "the tide the tide  its lowtide at pier 9  the gulls at the pier zinc gulls zinc sky".split(" ")
+    df = spark.createDataFrame([(i // 4, i % 4, t) for i, t in enumerate(tokens)], "text_id long, line_no long, token string")
+    numbered = number_lines(df, [F.col("text_id"), F.col("line_no")])
+    assert sorted(r["idx"] for r in numbered.collect()) == list(range(len(tokens)))
+    top = [r["token"] for r in top_lexical(df, 5).orderBy("pos").collect()]
+    assert top == ["zinc", "zinc", "tide", "tide", "the"]
+    counts = spark.createDataFrame(SAMPLE_COUNTS, "word string, cnt long")
+    assert [r["word"] for r in sort_by_word(counts).collect()] == sorted(w for w, _ in SAMPLE_COUNTS)

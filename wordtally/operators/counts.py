@@ -111,3 +111,23 @@ def vocabulary_stats(
 def project_counts(counts: DataFrame, cnt: str = "cnt") -> DataFrame:
     """Only the count column of a frequency table, duplicates kept."""
     return counts.select(cnt)
+
+
+def row_count(df: DataFrame, out: str = "rows") -> DataFrame:
+    """One row: the number of rows of ``df`` (tokens before or after :func:`drop_empty`)."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias(out))
+
+
+def vocabulary_size(df: DataFrame, column: str = "word", out: str = "vocabulary") -> DataFrame:
+    """One row: the exact number of distinct non-NULL values of ``column``."""
+    return df.agg(F.count_distinct(column).cast("long").alias(out))
+
+
+def total_count(counts: DataFrame, cnt: str = "cnt", out: str = "total") -> DataFrame:
+    """One row: the sum of a frequency table's counts; 0 for an empty table."""
+    return counts.agg(F.coalesce(F.sum(cnt), F.lit(0)).cast("long").alias(out))
+
+
+def mean_frequency(counts: DataFrame, cnt: str = "cnt", out: str = "mean") -> DataFrame:
+    """One row: occurrences per distinct word as a double; NULL for an empty table."""
+    return counts.agg(safe_ratio(F.sum(cnt), F.count(F.col(cnt))).alias(out))

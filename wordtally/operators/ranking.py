@@ -131,3 +131,22 @@ def prefix_offsets(
         .withColumn(out, (F.col("_poff") + F.col("_cum")).cast("long"))
         .drop("_pid", "_cum", "_poff")
     )
+
+
+def number_lines(lines: DataFrame, order: Sequence[Column], out: str = "idx") -> DataFrame:
+    """Add ``out``: the gap-free 0-based index of every line in ``order``.
+
+    ``order`` must identify each line, such as ``(text_id, line_no)``.  See
+    :func:`global_positions`; blank lines are numbered like any other.
+    """
+    return global_positions(lines, order, out=out, base=0)
+
+
+def top_lexical(df: DataFrame, k: int = 5, column: str = "token", out: str = "pos") -> DataFrame:
+    """``out, column``: the ``k`` greatest values in binary order, duplicates kept."""
+    return top_k(df.select(column), k, [F.col(column).desc()], out=out).select(out, column)
+
+
+def sort_by_word(counts: DataFrame, word: str = "word") -> DataFrame:
+    """A keyed table in ascending binary key order (a full sort; use for reports)."""
+    return counts.orderBy(F.col(word).asc())

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtally.sources.tables import spread
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def read_text_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """``file_path STRING, idx BIGINT, line STRING``: one row per line of every file.
 
     Lines end at ``\\n``, ``\\r\\n`` or ``\\r``; a final terminator adds no
@@ -20,6 +22,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     its line count) gives each chunk's offset in its file through a running
     sum; it is joined back to the lines, which never leave their scan task
     unless the chunk table outgrows the broadcast threshold.
+
+    ``min_partitions`` spreads the numbered lines over at least that many
+    tasks when the files gave fewer splits (a few large files).
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -34,11 +39,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     chunks = chunks.withColumn("_offset", F.sum("_n").over(in_file) - F.col("_n"))
-    return raw.join(chunks, ["file_path", "_chunk"]).select(
+    numbered = raw.join(chunks, ["file_path", "_chunk"]).select(
         "file_path",
         (F.col("_offset") + F.col("_rid") - F.col("_first")).alias("idx"),
         "line",
     )
+    return spread(numbered, min_partitions) if min_partitions else numbered
 
 
 def file_stem_id(file_path: str | F.Column = "file_path") -> F.Column:
