@@ -33,6 +33,10 @@ def first_deliveries(df: DataFrame, batch: str = "batch_id") -> DataFrame:
     all tasks whatever the batch sizes; the per-batch bounds that follow have
     one row per delivery.  A batch's first delivery is the span from its first
     start up to (not including) its second start.
+
+    Deliveries are taken not to span files: the first row of a file always
+    starts a delivery, which holds when each upstream delivery lands in one
+    file.
     """
     prev = df.select(FILE, (F.col(ROW) + 1).alias(ROW), F.col(batch).alias("_prev"))
     starts = (

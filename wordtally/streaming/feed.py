@@ -15,7 +15,12 @@ counted twice.
   allowed lateness), so a window whose start lies more than
   :data:`WINDOW_HORIZON` behind the newest window seen can no longer change;
   Spark then appends its rows once.  Which lines are late is decided per
-  line from its own timestamps, not from processing order.
+  line from its own timestamps, not from processing order.  This needs the
+  feed to be read in arrival order (``received_at`` never decreasing, apart
+  from redelivered copies), as a live feed is: an accepted line's window
+  starts at most two hours before its arrival, so it is never behind the
+  watermark.  Replaying a table whose rows are shuffled across several
+  micro-batches breaks that order; read such a table in one micro-batch.
 * Running totals are kept current in a versioned table
   (:class:`wordtally.streaming.storage.VersionedTable`), one finished
   snapshot per micro-batch.
@@ -210,9 +215,11 @@ def feed_hourly_windows(
     return _closed_and_open(spark, data_dir, folder, WINDOW_SCHEMA)
 
 
-def feed_hourly_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def feed_hourly_word_counts(
+    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """``window_start, window_end, word, cnt`` per hour of writing, late lines dropped."""
-    closed, open_lines = feed_hourly_windows(spark, data_dir, work)
+    closed, open_lines = feed_hourly_windows(spark, data_dir, work, max_files_per_trigger)
     final = closed.where(F.col("word").isNotNull()).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "word", "cnt"
     )
