@@ -24,7 +24,9 @@ from wordtally.functions.text import (
 )
 
 
-def distinct_rows(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_rows(
+    df: DataFrame, key: str, columns: Sequence[str] | None = None, partitions: int | None = None
+) -> DataFrame:
     """``key, columns...``: one row per ``key``, where rows sharing a key are exact copies.
 
     Because copies are identical, dropping exact duplicates of the whole
@@ -34,9 +36,20 @@ def distinct_rows(df: DataFrame, key: str, columns: Sequence[str] | None = None)
     values are hashed, never sorted (keeping "the first" value per key would
     need a sort-based aggregate over every body).  Name only the columns the
     job uses, so the scan reads nothing more; default: all columns.
+
+    ``partitions`` fixes the number of partitions of that shuffle (hashed by
+    ``key``), for jobs whose next step is CPU-heavy, such as tokenizing: the
+    adaptive planner would otherwise merge partitions by their shuffled
+    bytes, leaving cores idle while few tasks do the regular-expression
+    work.  The rows stay partitioned by ``key`` for later joins on it.  The
+    map-side partial step is then skipped, which suits keys that have only a
+    few copies each (never use it for a key that may be hot).
     """
     rest = [c for c in (columns if columns is not None else df.columns) if c != key]
-    return df.select(key, *rest).distinct()
+    projected = df.select(key, *rest)
+    if partitions:
+        projected = projected.repartition(partitions, key)
+    return projected.distinct()
 
 
 def split_text_lines(

@@ -18,6 +18,7 @@ from wordtally.operators.counts import word_counts
 from wordtally.operators.ranking import top_counts
 from wordtally.operators.sketches import heavy_hitters, quantile_rows
 from wordtally.sources.tables import read_table
+from wordtally.work import work_partitions
 
 # Relative standard deviation of the distinct-count sketches; 1% keeps the
 # estimate well inside a 5% band.
@@ -48,14 +49,14 @@ def approx_top_words(
     word occurrences) and every word that beats the true k-th count by more
     than twice that is returned.
     """
-    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"])
+    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"], work_partitions(spark))
     est = heavy_hitters(words(texts), "word", relative_error)
     return top_counts(est, k, cnt="cnt_estimate").select("rank", "word", "cnt_estimate")
 
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``q, cnt``: approximate quantiles of per-word counts over the vocabulary."""
-    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"])
+    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"], work_partitions(spark))
     return quantile_rows(word_counts(words(texts)), "cnt", QUANTILES, "cnt")
 
 
@@ -81,7 +82,7 @@ def sampled_word_counts(
     shuffle); ``cnt_estimate`` scales the sample count by ``1 / fraction``,
     an unbiased estimate of the true count.
     """
-    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"])
+    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"], work_partitions(spark))
     lines = split_text_lines(texts).sample(withReplacement=False, fraction=fraction, seed=seed)
     toks = lines.select(F.explode(tokenize(clean_line("line"))).alias("word")).where(F.col("word") != "")
     counts = word_counts(toks, out="sample_cnt")

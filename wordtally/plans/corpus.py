@@ -43,7 +43,7 @@ from wordtally.operators.ranking import (
     top_k,
 )
 from wordtally.sources.tables import read_table
-from wordtally.work import job_dir
+from wordtally.work import job_dir, work_partitions
 
 TOP_K = 15
 
@@ -82,7 +82,8 @@ WITH t AS (
 
 def _texts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``text_id, columns...`` (default ``body``), one row per ``text_id``."""
-    return distinct_rows(read_table(spark, data_dir, "texts"), "text_id", columns or ("body",))
+    texts = read_table(spark, data_dir, "texts")
+    return distinct_rows(texts, "text_id", columns or ("body",), work_partitions(spark))
 
 
 def _corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,7 +524,7 @@ def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "texts")
     per_text = raw.groupBy("text_id").agg(F.max(line_count("body")).cast("long").alias("n"))
     starts = prefix_offsets(per_text, "text_id", "n", out="start").select("text_id", "start")
-    texts = distinct_rows(raw.select("text_id", "body").repartition("text_id"), "text_id", ["body"])
+    texts = distinct_rows(raw, "text_id", ["body"], work_partitions(spark))
     placed = texts.join(starts.hint("shuffle_hash"), "text_id")
     lines = split_lines_of(placed, keep=("text_id", "start"))
     return lines.withColumn("idx", F.col("start") + F.col("line_no")).drop("start")

@@ -16,7 +16,7 @@ from wordtally.operators.corpus import distinct_rows, words
 from wordtally.operators.counts import word_counts
 from wordtally.plans.corpus import CORPUS_CTES
 from wordtally.sources.tables import TEXTS, read_table
-from wordtally.work import job_dir
+from wordtally.work import job_dir, work_partitions
 
 CURRENT_ROW = "SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY path ORDER BY loaded_at DESC, text_id DESC) = 1"
 DEDUP_ROW = "SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY text_id) = 1"
@@ -78,7 +78,9 @@ def text_revision_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     per task before shuffling.  Only those texts' bodies are then counted,
     per (path, word), and the two sides are compared with a full outer join.
     """
-    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["path", "loaded_at", "body"])
+    texts = distinct_rows(
+        read_table(spark, data_dir, "texts"), "text_id", ["path", "loaded_at", "body"], work_partitions(spark)
+    )
     loads = texts.select("path", "text_id", "loaded_at")
     order = Window.partitionBy("path").orderBy(F.col("loaded_at").desc(), F.col("text_id").desc())
     last_two = loads.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= 2)

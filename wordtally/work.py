@@ -47,3 +47,14 @@ def job_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/wordtally/{name}/{run or uuid.uuid4().hex}"
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Tasks for a CPU-heavy stage after a shuffle: the shuffle partition setting,
+    at least the cluster's default parallelism."""
+    parallelism = spark.sparkContext.defaultParallelism
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        configured = 0
+    return max(configured, parallelism)
