@@ -133,3 +133,17 @@ def test_number_lines_top_lexical_and_sort(spark):
     assert top == ["zinc", "zinc", "tide", "tide", "the"]
     counts = spark.createDataFrame(SAMPLE_COUNTS, "word string, cnt long")
     assert [r["word"] for r in sort_by_word(counts).collect()] == sorted(w for w, _ in SAMPLE_COUNTS)
+
+
+def test_deliveries_run_on_across_files(spark, scratch):
+    # Made-up deliveries split over three files; batch 2's first delivery spans two files.
+    parts = [
+        [(1, "the", 3), (2, "the", 5)],
+        [(2, "dog", 1), (3, "cat", 4)],
+        [(2, "the", 5), (2, "dog", 1), (4, "cat", 2)],
+    ]
+    for i, rows in enumerate(parts):
+        pd.DataFrame(rows, columns=["batch_id", "word", "n"]).to_parquet(os.path.join(scratch, f"part-{i}.parquet"), index=False)
+    df = with_file_order(spark.read.schema("batch_id long, word string, n long").parquet(scratch))
+    totals = sorted(tuple(r) for r in batch_totals(first_deliveries(df)).collect())
+    assert totals == [("cat", 6), ("dog", 1), ("the", 8)]

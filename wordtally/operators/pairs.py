@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.operators.joins import broadcast_if_small
+from wordtally.operators.ranking import prefix_offsets
+
 FILE = "_file"
 ROW = "_row"
 
@@ -23,27 +26,37 @@ def with_file_order(df: DataFrame) -> DataFrame:
     return df.withColumn(FILE, F.col("_metadata.file_path")).withColumn(ROW, F.col("_metadata.row_index"))
 
 
+def _global_rows(df: DataFrame) -> DataFrame:
+    """Add ``_g``: each row's position in (file path, row) order over all files.
+
+    A file's first position is the number of rows in all files with a
+    smaller path: a prefix sum over one row per file, which is broadcast only
+    after its size is checked.
+    """
+    files = df.groupBy(FILE).agg(F.count(F.lit(1)).alias("_n"))
+    bases = prefix_offsets(files, FILE, "_n", out="_base").select(FILE, "_base")
+    return df.join(broadcast_if_small(bases), FILE).withColumn("_g", F.col("_base") + F.col(ROW)).drop("_base")
+
+
 def first_deliveries(df: DataFrame, batch: str = "batch_id") -> DataFrame:
     """Keep only the rows of the first delivery of every batch.
 
     ``df`` must carry ``_file`` and ``_row`` (see :func:`with_file_order`);
-    files are taken in path order.  A delivery starts where the previous row
-    of the same file belongs to another batch.  This is found with an equi
-    join of the table to itself shifted by one row, which spreads evenly over
-    all tasks whatever the batch sizes; the per-batch bounds that follow have
-    one row per delivery.  A batch's first delivery is the span from its first
-    start up to (not including) its second start.
-
-    Deliveries are taken not to span files: the first row of a file always
-    starts a delivery, which holds when each upstream delivery lands in one
-    file.
+    files are taken in path order, so a delivery may run on from the end of
+    one file into the next.  A delivery starts where the previous row belongs
+    to another batch.  This is found with an equi join of the table to itself
+    shifted by one row, which spreads evenly over all tasks whatever the
+    batch sizes; the per-batch bounds that follow have one row per delivery.
+    A batch's first delivery is the span from its first start up to (not
+    including) its second start.
     """
-    prev = df.select(FILE, (F.col(ROW) + 1).alias(ROW), F.col(batch).alias("_prev"))
+    placed = _global_rows(df)
+    prev = placed.select((F.col("_g") + 1).alias("_g"), F.col(batch).alias("_prev"))
     starts = (
-        df.select(batch, FILE, ROW)
-        .join(prev, [FILE, ROW], "left")
+        placed.select(batch, "_g")
+        .join(prev, "_g", "left")
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(batch)))
-        .select(batch, F.struct(FILE, ROW).alias("_at"))
+        .select(batch, F.col("_g").alias("_at"))
     )
     first = starts.groupBy(batch).agg(F.min("_at").alias("_first"))
     second = (
@@ -53,11 +66,10 @@ def first_deliveries(df: DataFrame, batch: str = "batch_id") -> DataFrame:
         .agg(F.min("_at").alias("_second"))
     )
     bounds = first.join(second, batch, "left")
-    at = F.struct(F.col(FILE), F.col(ROW))
     return (
-        df.join(bounds, batch)
-        .where((at >= F.col("_first")) & (F.col("_second").isNull() | (at < F.col("_second"))))
-        .drop("_first", "_second")
+        placed.join(bounds, batch)
+        .where((F.col("_g") >= F.col("_first")) & (F.col("_second").isNull() | (F.col("_g") < F.col("_second"))))
+        .drop("_first", "_second", "_g")
     )
 
 
