@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.ranking import prefix_offsets
 
 FILE = "_file"
@@ -26,19 +25,26 @@ def with_file_order(df: DataFrame) -> DataFrame:
     return df.withColumn(FILE, F.col("_metadata.file_path")).withColumn(ROW, F.col("_metadata.row_index"))
 
 
-def _global_rows(df: DataFrame) -> DataFrame:
+def _global_rows(df: DataFrame, single_file: bool | None = None) -> DataFrame:
     """Add ``_g``: each row's position in (file path, row) order over all files.
 
     A file's first position is the number of rows in all files with a
-    smaller path: a prefix sum over one row per file, which is broadcast only
-    after its size is checked.
+    smaller path: a distributed prefix sum over one row per file.  The join
+    back is left to Spark, which broadcasts the file table at run time when
+    its measured size is small and shuffles it otherwise.  With a single
+    input file (``single_file``, or else known from the plan without running
+    a job) the row index already is the position.
     """
+    if single_file is None:
+        single_file = len(df.inputFiles()) == 1
+    if single_file:
+        return df.withColumn("_g", F.col(ROW))
     files = df.groupBy(FILE).agg(F.count(F.lit(1)).alias("_n"))
     bases = prefix_offsets(files, FILE, "_n", out="_base").select(FILE, "_base")
-    return df.join(broadcast_if_small(bases), FILE).withColumn("_g", F.col("_base") + F.col(ROW)).drop("_base")
+    return df.join(bases, FILE).withColumn("_g", F.col("_base") + F.col(ROW)).drop("_base")
 
 
-def first_deliveries(df: DataFrame, batch: str = "batch_id") -> DataFrame:
+def first_deliveries(df: DataFrame, batch: str = "batch_id", single_file: bool | None = None) -> DataFrame:
     """Keep only the rows of the first delivery of every batch.
 
     ``df`` must carry ``_file`` and ``_row`` (see :func:`with_file_order`);
@@ -48,9 +54,10 @@ def first_deliveries(df: DataFrame, batch: str = "batch_id") -> DataFrame:
     shifted by one row, which spreads evenly over all tasks whatever the
     batch sizes; the per-batch bounds that follow have one row per delivery.
     A batch's first delivery is the span from its first start up to (not
-    including) its second start.
+    including) its second start.  ``single_file`` tells that all rows come
+    from one file, when the caller knows it.
     """
-    placed = _global_rows(df)
+    placed = _global_rows(df, single_file)
     prev = placed.select((F.col("_g") + 1).alias("_g"), F.col(batch).alias("_prev"))
     starts = (
         placed.select(batch, "_g")

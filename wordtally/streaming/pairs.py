@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtally.operators.pairs import batch_totals, first_deliveries, with_file_order
+from wordtally.operators.pairs import FILE, batch_totals, first_deliveries, with_file_order
 from wordtally.streaming.feed import run_to_end
 from wordtally.streaming.sources import stream_table
 from wordtally.streaming.storage import EpochLog, VersionedTable
@@ -37,7 +37,9 @@ class PairTables:
 
 def apply_pairs(spark: SparkSession, tables: PairTables, batch: DataFrame, epoch: int) -> None:
     """Apply one micro-batch of ``word_pairs`` rows carrying ``_file`` and ``_row``."""
-    rows = first_deliveries(batch).persist()
+    batch = batch.persist()
+    single_file = batch.select(FILE).distinct().limit(2).count() <= 1
+    rows = first_deliveries(batch, single_file=single_file).persist()
     try:
         done = tables.applied.read(spark, below=epoch).select("batch_id")
         fresh = rows.join(done, "batch_id", "left_anti")
@@ -50,6 +52,7 @@ def apply_pairs(spark: SparkSession, tables: PairTables, batch: DataFrame, epoch
         tables.totals.write(totals, epoch)
     finally:
         rows.unpersist()
+        batch.unpersist()
 
 
 def start_merge(spark: SparkSession, pairs_stream: DataFrame, tables: PairTables, trigger: dict | None = None) -> StreamingQuery:
