@@ -67,8 +67,10 @@ def _potentials(words: Words, of_word: np.ndarray, of_triple: np.ndarray) -> np.
     return out + sums[words.end] - sums[words.start]
 
 
-def forward_backward(potentials: np.ndarray, there: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities of each word, and the expected number of transitions.
+def forward_backward(
+    potentials: np.ndarray, there: np.ndarray, transitions: np.ndarray, expect: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities of each word and, if asked for, the expected number of transitions.
 
     ``potentials`` are (run, word, label); ``there`` marks the words of each run, which come first.
     """
@@ -85,9 +87,10 @@ def forward_backward(potentials: np.ndarray, there: np.ndarray, transitions: np.
         ahead = fits[:, t + 1] * backward[:, t + 1]
         step = ahead @ moves.T
         backward[:, t] = np.where(there[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1.0)
-        pair = forward[:, t, :, None] * moves * ahead[:, None, :]
-        pair /= pair.sum(axis=(1, 2), keepdims=True)
-        expected += pair[there[:, t + 1]].sum(axis=0)
+        if expect:
+            pair = forward[:, t, :, None] * moves * ahead[:, None, :]
+            pair /= pair.sum(axis=(1, 2), keepdims=True)
+            expected += pair[there[:, t + 1]].sum(axis=0)
     each = forward * backward
     return each / each.sum(axis=2, keepdims=True), expected
 
@@ -113,7 +116,7 @@ def fit(excerpts: list[tuple[str, int]], labels: int) -> tuple[np.ndarray, np.nd
     squares = [np.full_like(w, 1e-8) for w in weights]
     for _ in range(STEPS):
         scores = _potentials(words, weights[0], weights[1])
-        each, expected = forward_backward(scores[:n].reshape(-1, length, labels), there, weights[2])
+        each, expected = forward_backward(scores[:n].reshape(-1, length, labels), there, weights[2], expect=True)
         miss = np.zeros_like(scores)
         miss[:n] = each.reshape(-1, labels) - one_hot[:n]
         slopes = [np.empty_like(weights[0]), np.empty_like(weights[1]), expected - observed]
