@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from wordtally.llm.arrays import SPACE, U64, PrefixHash, Texts, runs, text_slices
-from wordtally.llm.tables import read, with_columns, with_fields
+from wordtally.llm.tables import read, with_columns, with_fields, with_length
 from wordtally.work import ensure_checkpoint_dir
 
 MIN_WORDS = 51
@@ -168,4 +168,4 @@ def drop_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir:
     ensure_checkpoint_dir(spark)
     cleaned = remove_repeated_passages(documents)
     emptied = (F.size("removed_lines") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    return cleaned.where(~emptied).select(documents.columns)
+    return with_length(cleaned.where(~emptied).select(documents.columns))

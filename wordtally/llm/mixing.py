@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.arrays import SPACE, runs, text_slices
-from wordtally.llm.tables import read
+from wordtally.llm.tables import read, with_length
 from wordtally.work import work_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -151,4 +151,4 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: documents are left out, kept or repeated as their source's quota has it."""
-    return write_out(mix(documents), documents.columns)
+    return with_length(write_out(mix(documents), documents.columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 
@@ -20,3 +21,10 @@ def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
 def with_fields(schema: StructType, **types: DataType) -> StructType:
     """``schema`` with nullable fields of ``types`` behind its own."""
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in types.items())])
+
+
+def with_length(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``n_chars``, if there is such a column, brought in line with a changed text."""
+    if "n_chars" not in documents.columns:
+        return documents
+    return documents.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
