@@ -26,16 +26,20 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.arrays import LOWER, SPACE, U64, PrefixHash, mix, rows_of, runs, text_slices, window_hashes
 from wordtally.llm.links import components
-from wordtally.llm.tables import read
+from wordtally.llm.tables import read, stored
 from wordtally.work import ensure_checkpoint_dir, work_partitions
 
 WIDTH = 5
 PERCENT = 80
 #: Fragments of the second step; a set is compared in so many parts.
 PARTS = 4
+#: Bytes sent for an n-gram; its fragment stands for the rest of the hash.
+SENT = 5
 
-_FRAGMENTS = "fragment int, batch long, row binary, grams binary, doc_id long, size int, low long, high long"
-_SHARED = "batch long, row int, grams array<long>, doc_id long, size int, low long, high long"
+_ABOUT = "doc_id long, size int, low long, high long"
+_FRAGMENTS = f"fragment int, batch long, row binary, grams binary, {_ABOUT}"
+_SHARED = f"batch long, row binary, grams binary, holders binary, {_ABOUT}"
+_DOCUMENTS = f"{_ABOUT}, grams array<long>, holders array<int>"
 
 
 def _sets(width: int, fragments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +61,7 @@ def _sets(width: int, fragments: int, batches: Iterator[pa.RecordBatch]) -> Iter
                     sets.append(window_hashes(words[a:b], int(b - a)) ^ U64(b - a) if b > a else words[:0])
             size = np.array([len(s) for s in sets])
             every = np.concatenate(sets)
+            short = every.view(np.uint8).reshape(-1, 8)[:, :SENT]
             row = np.repeat(np.arange(len(sets), dtype=np.int32), size)
             fragment = ((every >> U64(32)) * U64(fragments) >> U64(32)).astype(np.int32)
             order = np.argsort(fragment, kind="stable")
@@ -65,7 +70,7 @@ def _sets(width: int, fragments: int, batches: Iterator[pa.RecordBatch]) -> Iter
             yield _rows(
                 len(full), fragment=pa.array(full.astype(np.int32)), batch=pa.array(np.full(len(full), number)),
                 row=pa.array([row[order[cut[f] : cut[f + 1]]].tobytes() for f in full], pa.binary()),
-                grams=pa.array([every[order[cut[f] : cut[f + 1]]].tobytes() for f in full], pa.binary()),
+                grams=pa.array([short[order[cut[f] : cut[f + 1]]].tobytes() for f in full], pa.binary()),
             )
             whole = np.flatnonzero(size)
             begin = np.r_[0, np.cumsum(size)[:-1]][whole]
@@ -86,45 +91,71 @@ def _spread(values: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
     return pa.array(out)
 
 
-def _rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
-    kinds = dict(fragment=pa.int32(), batch=pa.int64(), row=pa.binary(), grams=pa.binary(), doc_id=pa.int64(), size=pa.int32(), low=pa.int64(), high=pa.int64())
-    return pa.record_batch({k: columns[k].cast(t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()})
+_KINDS = {
+    "fragment": pa.int32(), "batch": pa.int64(), "row": pa.binary(), "grams": pa.binary(), "holders": pa.binary(),
+    "doc_id": pa.int64(), "size": pa.int32(), "low": pa.int64(), "high": pa.int64(),
+}
+
+
+def _rows(n: int, names: str = _FRAGMENTS, **columns: pa.Array) -> pa.RecordBatch:
+    wanted = [c.split()[0] for c in names.split(", ")]
+    return pa.record_batch({c: columns[c].cast(_KINDS[c]) if c in columns else pa.nulls(n, _KINDS[c]) for c in wanted})
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one task's fragments, the n-grams that at least two documents hold, by document."""
+    """Of one task's fragments, the n-grams that several documents hold and how many do, by batch of documents."""
     grams, rows, numbers = [], [], []
     for batch in batches:
-        for number, row, some in zip(*(batch[c].to_pylist() for c in ("batch", "row", "grams")), strict=True):
+        for fragment, number, row, some in zip(*(batch[c].to_pylist() for c in ("fragment", "batch", "row", "grams")), strict=True):
             if some is not None:
-                grams.append(np.frombuffer(some, U64))
+                whole = np.zeros((len(some) // SENT, 8), dtype=np.uint8)
+                whole[:, :SENT] = np.frombuffer(some, np.uint8).reshape(-1, SENT)
+                grams.append(whole.view(U64).ravel() | U64(fragment << 8 * SENT))
                 rows.append(np.frombuffer(row, np.int32))
                 numbers.append(np.full(len(rows[-1]), number))
-        plain = batch.filter(pa.compute.is_valid(batch["size"]))
-        if len(plain):
-            row = np.frombuffer(b"".join(plain["row"].to_pylist()), np.int32)
-            yield pa.record_batch(
-                {"batch": plain["batch"], "row": pa.array(row), "grams": pa.nulls(len(row), pa.list_(pa.int64()))}
-                | {c: plain[c] for c in ("doc_id", "size", "low", "high")}
-            )
+        about = batch.filter(pa.compute.is_valid(batch["size"]))
+        yield _rows(len(about), _SHARED, **{c: about[c] for c in ("batch", "row", "doc_id", "size", "low", "high")})
     if not grams:
         return
     gram, row, number = np.concatenate(grams), np.concatenate(rows), np.concatenate(numbers)
     del grams, rows, numbers
     order = np.argsort(gram, kind="stable")
-    same = gram[order[1:]] == gram[order[:-1]]
-    keep = np.sort(order[np.r_[False, same] | np.r_[same, False]])  # input order: by batch and row
-    gram, row, number = gram[keep], row[keep], number[keep]
-    order = np.lexsort((row, number))
-    gram, row, number = gram[order], row[order], number[order]
-    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (number[1:] != number[:-1])]) if len(row) else order
-    for at in range(0, len(new), 10_000):
-        begin = new[at : at + 10_000]
-        end = new[at + 10_000] if at + 10_000 < len(new) else len(gram)
-        offsets = np.r_[begin, end] - begin[0]
-        lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(gram[begin[0] : end].view(np.int64)))
-        empty = {c: pa.nulls(len(begin), t) for c, t in (("doc_id", pa.int64()), ("size", pa.int32()), ("low", pa.int64()), ("high", pa.int64()))}
-        yield pa.record_batch({"batch": pa.array(number[begin]), "row": pa.array(row[begin]), "grams": lists} | empty)
+    begin = np.flatnonzero(np.r_[True, gram[order[1:]] != gram[order[:-1]]])
+    times = np.diff(np.r_[begin, len(gram)])
+    holders = np.repeat(times, times).astype(np.int32)
+    order, holders = order[holders > 1], holders[holders > 1]
+    back = np.argsort(number[order], kind="stable")
+    order, holders = order[back], holders[back]
+    each, begin = np.unique(number[order], return_index=True)
+    parts = [np.split(x, begin[1:]) if len(each) else [] for x in (row[order], gram[order], holders)]
+    row, gram, holders = (pa.array([x.tobytes() for x in part], pa.binary()) for part in parts)
+    yield _rows(len(each), _SHARED, batch=pa.array(each), row=row, grams=gram, holders=holders)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document; those that share enough n-grams to have a partner come with what they share."""
+    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+    if table is None or not len(table):
+        return
+    for number in pa.compute.unique(table["batch"]):
+        own = table.filter(pa.compute.equal(table["batch"], number))
+        about = own.filter(pa.compute.is_valid(own["size"])).combine_chunks()
+        some = own.filter(pa.compute.is_valid(own["grams"]))
+        row, gram, holders = (
+            np.frombuffer(b"".join(some[c].to_pylist()), t) for c, t in (("row", np.int32), ("grams", np.int64), ("holders", np.int32))
+        )
+        place = np.frombuffer(b"".join(about["row"].to_pylist()), np.int32)
+        size = np.zeros(len(place), dtype=np.int64)
+        size[place] = np.asarray(about["size"])
+        able = (count := np.bincount(row, minlength=len(size))) * 100 >= size * PERCENT
+        able &= size > 0
+        order = np.argsort(row, kind="stable")
+        order = order[able[row[order]]]
+        begin = np.r_[0, np.cumsum(np.where(able, count, 0))]
+        offsets = pa.array(begin.astype(np.int32), mask=np.r_[~able, False])
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order])).take(pa.array(place)) for x in (gram, holders)]
+        about = about.select(["doc_id", "size", "low", "high"])
+        yield from about.append_column("grams", lists[0]).append_column("holders", lists[1]).to_batches()
 
 
 def _needed(size: str) -> F.Column:
@@ -156,32 +187,32 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     links reach.  Case of A-Z is ignored; words are cut at ASCII white space.  A
     text of fewer than ``width`` words has its whole sequence as its only n-gram.
     Texts without words link with nothing.  Rows without an id come back with
-    their size and no component; rows that share an id share a component.
+    their size and no component.  Rows that share an id share a component; if their
+    texts differ, all count as copies of equal texts, but only one as similar to others.
     N-grams are compared by 64-bit hashes, whole sets also by a 128-bit sum.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     fragments = 4 * work_partitions(spark)
-    found = (
+    tasks = work_partitions(spark)
+    found = stored(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .mapInArrow(lambda b: _sets(width, fragments, b), _FRAGMENTS)
-        .repartition(work_partitions(spark), "fragment")
-        .mapInArrow(_shared, _SHARED)
-        .checkpoint()
+        .repartition(tasks, "fragment").mapInArrow(_shared, _SHARED)
+        .repartition(tasks, "batch").mapInArrow(_gathered, _DOCUMENTS),
+        "ngrams",
     )
-    sizes = found.where("size is not null")
-    shared = found.where("size is null").select("batch", "row", "grams")
-
-    # one document stands for all with the same set
-    equal = sizes.where("size > 0 and doc_id is not null").groupBy("size", "low", "high").agg(F.min("doc_id").alias("id"))
-    stand_in = sizes.where("size > 0 and doc_id is not null").join(equal, ["size", "low", "high"])
-    first = stand_in.where("doc_id = id").groupBy("id", "size").agg(F.min(F.struct("batch", "row")).alias("at"))
-    able = (
-        shared.groupBy("batch", "row").agg(F.sum(F.size("grams")).alias("shared"))
-        .join(first.select("id", "size", "at.*"), ["batch", "row"])
-        .where(F.col("shared") >= _needed("size"))
+
+    # one document stands for all with the same set; it needs enough n-grams that others than its copies hold
+    full = found.where("size > 0 and doc_id is not null")
+    equal = full.groupBy("size", "low", "high").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    stand_in = full.select("doc_id", "size", "low", "high").join(equal, ["size", "low", "high"])
+    sets = (
+        full.where("grams is not null").join(equal.withColumnRenamed("id", "doc_id"), ["size", "low", "high", "doc_id"])
+        .select(F.col("doc_id").alias("id"), "size", F.expr("filter(grams, (g, k) -> holders[k] > copies)").alias("grams"))
+        .where(F.size("grams") >= _needed("size")).dropDuplicates(["id"])
     )
-    grams = shared.join(able, ["batch", "row"]).select("id", "size", F.explode("grams").alias("gram"))
+    grams = sets.select("id", "size", F.explode("grams").alias("gram"))
     held = grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
     sets = grams.join(held, "gram").checkpoint()
 
@@ -195,7 +226,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
         index.join(leaders, "gram")
         .where((F.col("id") != F.col("lead.id")) & _close_sizes("size", "lead.size"))
         .select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("lead.id").alias("b"), F.col("lead.size").alias("size_b"))
-        .distinct()
+        .groupBy("a", "size_a").agg(F.min(F.struct("b", "size_b")).alias("lead")).select("a", "size_a", "lead.*")
     )
     links = _linked(to_leader, sets).checkpoint()
     grouped = index.join(components(links), "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
@@ -219,7 +250,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     members = members.select(F.col("doc_id").alias("member"), F.coalesce("component_id", "id").alias("component_id"))
     # rows that share an id have one component: the least of theirs
     members = members.groupBy("member").agg(F.min("component_id").alias("component_id"))
-    return sizes.join(members, F.col("doc_id") == F.col("member"), "left").select(
+    return found.select("doc_id", "size").join(members, F.col("doc_id") == F.col("member"), "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

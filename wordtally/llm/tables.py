@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from wordtally.work import job_dir
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -28,3 +30,10 @@ def with_length(documents: DataFrame) -> DataFrame:
     if "n_chars" not in documents.columns:
         return documents
     return documents.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared job folder and read back: lineage ends here, and columns are packed."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
