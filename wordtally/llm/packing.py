@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,52 +23,107 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from wordtally.llm.arrays import LOWER, SPACE, PrefixHash, Texts, rows_of, runs, text_slices
 from wordtally.llm.tables import read, with_fields
 from wordtally.work import ensure_checkpoint_dir
 
 LENGTH = 2048
 TOKENIZER = "word_bpe_49k.json"
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+ASCII_LETTER = np.zeros(256, dtype=bool)
+ASCII_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 
 
-def _pieces(tokenizer_json: str, length: int, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokenize by words: white space ends a token, so a word's ids do not depend on its neighbours."""
+def _encode(tokenizer, ends: np.ndarray, words: list[str]) -> dict[str, bytes]:
+    """Ids of words without white space.
+
+    A word of letters alone is one unit for the tokenizer.  Such words of ASCII
+    letters go to its merge rules directly; others go through all of it in one
+    string, cut where an id ends a unit.  The rest are encoded one by one.
+    """
+    plain, letters, rest = [], [], []
+    for word in words:
+        kind = rest if not word.isalpha() else plain if word.isascii() and word.islower() else letters
+        kind.append(word)
+    found = {w: array("I", [t.id for t in tokenizer.model.tokenize(w)]).tobytes() for w in plain}
+    together = np.array(tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+    last = np.flatnonzero(ends[together]) + 1
+    if len(last) == len(letters):
+        found.update((w, together[a:b].tobytes()) for w, a, b in zip(letters, np.r_[0, last], last, strict=False))
+    else:  # a letter whose lower case is more than letters
+        rest += letters
+    encoded = tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+    found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, encoded, strict=True))
+    return found
+
+
+def _units(texts: Texts, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word; a full stop or comma behind an ASCII letter is a unit of its own."""
+    start, end = runs(~SPACE[data], texts.offsets)
+    long = np.flatnonzero(end - start > 1)
+    tail = end[long] - 1
+    tail = tail[((data[tail] == ord(".")) | (data[tail] == ord(","))) & ASCII_LETTER[data[tail - 1]]]
+    return np.sort(np.r_[start, tail]), np.sort(np.r_[end, tail])
+
+
+def _tokens(tokenizer, ends: np.ndarray, ids: dict[int, bytes], texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, and where each text's begin, with the total at the end."""
+    data = texts.data
+    if b"<|" not in data.tobytes():  # that could open a special token, whose letters must stay as they are
+        data = LOWER[data]
+    start, end = _units(texts, data)
+    keys, first, which = np.unique(PrefixHash(data)(start, end), return_index=True, return_inverse=True)
+    keys = keys.tolist()
+    if len(ids) > REMEMBERED:
+        ids.clear()
+    new = [k for k, key in enumerate(keys) if key not in ids]
+    raw = data.tobytes()
+    words = [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
+    if words:
+        encoded = _encode(tokenizer, ends, words)
+        ids.update((keys[k], encoded[word]) for k, word in zip(new, words, strict=True))
+    found = [ids[key] for key in keys]
+    flat = np.frombuffer(b"".join(found), "<u4")
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    begin, size = (np.cumsum(size) - size)[which], size[which]
+    upto = np.r_[0, np.cumsum(size)]
+    return flat[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])], upto[rows_of(start, texts.offsets)]
+
+
+def _pieces(kept: dict, length: int, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokenize by words: white space ends a token, so a word's ids do not depend on its neighbours.
+
+    ``kept`` holds the tokenizer's ``json``.  A Python worker keeps it for all tasks of a job, so the
+    ids of words go there too.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    ids: dict[bytes, bytes] = {}
+    tokenizer = Tokenizer.from_str(kept["json"])
+    ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends[[k for token, k in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]] = True
+    ids = kept.setdefault("ids", {})
     for batch in batches:
-        rows = []
-        texts = batch["text"].cast(pa.large_binary())
-        for begin in range(0, len(batch), 256):
-            # lower-case ASCII early, for fewer distinct words; but not where that could spell a special token
-            split = [
-                (raw if b"<|" in raw else raw.lower()).split() for raw in (t or b"" for t in texts.slice(begin, 256).to_pylist())
-            ]
-            if len(ids) > REMEMBERED:
-                ids.clear()
-            new = list(set().union(*split) - ids.keys())
-            encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-            for k, words in enumerate(split, begin):
-                tokens = b"".join([ids[w] for w in words]) + b"\0\0\0\0"
-                for piece, at in enumerate(range(0, len(tokens), 4 * length)):
-                    part = tokens[at : at + 4 * length]
-                    rows.append((k, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-        k, piece, start, size, crc, part = zip(*rows, strict=True) if rows else [()] * 6
-        found = {"ids": pa.array([np.frombuffer(p, "<i4") for p in part], pa.list_(pa.int32()))} if with_ids else {}
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(pa.array(k, pa.int64())),
+        for texts in text_slices(batch["text"], limit=1 << 21):
+            tokens, begin = _tokens(tokenizer, ends, ids, texts)
+            rows = []
+            for row, (a, b) in enumerate(zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True), texts.first):
+                own = tokens[a:b].tobytes() + b"\0\0\0\0"
+                for piece, at in enumerate(range(0, len(own), 4 * length)):
+                    part = own[at : at + 4 * length]
+                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+            row, piece, start, size, crc, part = zip(*rows, strict=True)
+            columns = {
+                "doc_id": batch["doc_id"].take(pa.array(row, pa.int64())),
                 "piece": pa.array(piece, pa.int32()),
                 "start": pa.array(start, pa.int64()),
                 "length": pa.array(size, pa.int64()),
                 "ids_crc32": pa.array(crc, pa.int64()),
             }
-            | found
-        )
+            if with_ids:
+                columns["ids"] = pa.array([np.frombuffer(p, "<i4") for p in part], pa.list_(pa.int32()))
+            yield pa.record_batch(columns)
 
 
 def plan(counts: dict[int, int], length: int = LENGTH) -> list[tuple[int, list[int]]]:
@@ -178,7 +234,7 @@ def tokenize(documents: DataFrame, tokenizer_dir: str | None = None, length: int
     defaults to the environment variable TOKENIZER_DIR.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())
+        shared = documents.sparkSession.sparkContext.broadcast({"json": file.read()})
     kind = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         lambda batches: _pieces(shared.value, length, with_ids, batches), kind
