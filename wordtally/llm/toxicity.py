@@ -65,7 +65,8 @@ def _counts(words: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
 
 
 def fit(positive: list, unlabelled: list, prior: float) -> ToxicityModel:
