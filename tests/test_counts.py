@@ -124,3 +124,8 @@ def test_scalar_operators(spark, five):
     assert row_count(drop_empty(tokens)).first()[0] == 2
     empty = word_counts(words_from_list(spark, []))
     assert (total_count(empty).first()[0], mean_frequency(empty).first()[0]) == (0, None)
+
+
+def test_map_column_keeps_integers_and_nulls(spark):
+    df = spark.createDataFrame([(3,), (None,)], "n long")
+    assert [r["s"] for r in map_column(df, "n", repr, out="s", return_type="string").collect()] == ["3", None]

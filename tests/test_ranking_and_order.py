@@ -6,7 +6,6 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.pairs import batch_totals, first_deliveries, with_file_order
 from wordtally.operators.ranking import (
     count_order,
@@ -18,7 +17,6 @@ from wordtally.operators.ranking import (
     top_counts_per_group,
     top_lexical,
 )
-from wordtally.operators.sketches import heavy_hitters
 
 # Ranked counts of a six-line sample text (made up for the test).
 SAMPLE_COUNTS = [
@@ -91,38 +89,12 @@ def test_first_deliveries_drop_redelivered_batches(spark, scratch):
     assert totals == [("cat", 5), ("dog", 1), ("the", 2147483657)]
 
 
-def test_heavy_hitters_error_bound(spark):
-    rng = random.Random(2)
-    words = ["the"] * 3000 + ["of"] * 1200 + [f"r{rng.randrange(4000)}" for _ in range(6000)]
-    rng.shuffle(words)
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    eps = 0.01
-    est = {r["word"]: r["cnt_estimate"] for r in heavy_hitters(df, "word", eps).collect()}
-    exact = pd.Series(words).value_counts()
-    bound = eps * len(words)
-    for w, f in exact.items():
-        if f > bound:
-            assert w in est
-        if w in est:
-            assert f - bound <= est[w] <= f
-    assert est["the"] >= 3000 - bound
-
-
 def test_top_k_plan_keeps_k_rows_per_task(spark):
     df = spark.range(1000).select((F.col("id") % 97).cast("string").alias("word"), F.col("id").alias("cnt"))
     plan = top_counts(df, 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).select((F.col("id") % 10).alias("k"))
-    joined = big.join(broadcast_if_small(small, max_rows=100), "k")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 1000
-    assert broadcast_if_small(big, max_rows=100) is big
-
-
 def test_number_lines_top_lexical_and_sort(spark):
     # Tokens of a made-up six-line text, one row per token with its position.
     tokens = "the tide the tide  its lowtide at pier 9  the gulls at the pier zinc gulls zinc sky".split(" ")

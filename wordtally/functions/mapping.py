@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 
 def map_column(
@@ -24,9 +23,8 @@ def map_column(
     :func:`wordtally.functions.text.append_suffix` or a lambda built from
     ``pyspark.sql.functions``); it then runs inside the JVM.  When
     ``return_type`` is given, ``fn`` is instead treated as a plain Python
-    function of one value and applied through a vectorised pandas UDF, so rows
-    travel to Python in Arrow batches rather than one at a time.  NULL inputs
-    give NULL outputs in that mode.
+    function of one value; rows travel to Python in Arrow batches.  Values keep
+    their types, and NULL inputs give NULL outputs in that mode.
     """
     target = out or column
     if return_type is None:
@@ -35,10 +33,5 @@ def map_column(
             raise TypeError("fn must map a Column to a Column unless return_type is given")
         return df.withColumn(target, result)
 
-    rtype = return_type if return_type is not None else StringType()
-
-    @F.pandas_udf(rtype)
-    def _apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else fn(v))
-
-    return df.withColumn(target, _apply(F.col(column)))
+    apply = F.udf(lambda v: None if v is None else fn(v), return_type, useArrow=True)
+    return df.withColumn(target, apply(F.col(column)))

@@ -1,58 +1,11 @@
-"""Approximate summaries that merge across tasks.
-
-:func:`heavy_hitters` is a Misra-Gries style frequent-items summary: each task
-keeps at most ``m`` counters, the summaries are summed by a normal two-phase
-aggregate, and every estimate undercounts by at most ``N / (m + 1)`` where N
-is the number of items.  Only ``m`` rows per task cross the shuffle, however
-large the vocabulary.
-"""
+"""Approximate summaries that merge across tasks."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarise(m: int, column: str):
-    """Per-task summary function; self-contained so it ships by value to Python workers."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = pd.Series(dtype="int64")
-        for batch in batches:
-            counter = counter.add(batch[column].value_counts(), fill_value=0).astype("int64")
-            if len(counter) > m:
-                # Keep the m largest counters, all lowered by the (m+1)-th value.
-                cut = counter.nlargest(m + 1).iloc[-1]
-                counter = counter[counter > cut] - cut
-        yield pd.DataFrame({column: counter.index.astype(object), "cnt": counter.values.astype("int64")})
-
-    return run
-
-
-def counters_for(relative_error: float) -> int:
-    """Counters per task so that every estimate is within ``relative_error * N``."""
-    return int(math.ceil(1.0 / relative_error))
-
-
-def heavy_hitters(df: DataFrame, column: str = "word", relative_error: float = 0.0005) -> DataFrame:
-    """``column, cnt_estimate``: lower-bound counts of frequent values.
-
-    Every value whose true count exceeds ``relative_error * N`` appears, and
-    each estimate lies in ``[f - relative_error * N, f]``.  Each task
-    summarises its rows in Arrow batches with pandas; the summaries are then
-    added up by Spark.
-    """
-    m = counters_for(relative_error)
-    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        _summarise(m, column), schema=f"{column} string, cnt long"
-    )
-    return summaries.groupBy(column).agg(F.sum("cnt").cast("long").alias("cnt_estimate"))
-
-
 def quantile_rows(values: DataFrame, column: str, qs: list[float], out: str, accuracy: int = 10_000) -> DataFrame:
     """``q, out``: approximate quantiles of ``column`` (rank error <= 1/accuracy).
 

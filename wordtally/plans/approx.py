@@ -3,12 +3,13 @@
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), which ignores
 repeated rows by construction, so those jobs skip de-duplicating copies of a
 text and never shuffle text bodies.  Quantiles use Spark's
-``percentile_approx``; frequent words use the mergeable summary of
-:func:`wordtally.operators.sketches.heavy_hitters`.
+``percentile_approx``, frequent words its ``approx_top_k``.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from wordtally.functions.text import clean_line, text_words, tokenize
 from wordtally.operators.corpus import distinct_rows, split_text_lines, words
 from wordtally.operators.counts import word_counts
 from wordtally.operators.ranking import top_counts
-from wordtally.operators.sketches import heavy_hitters, quantile_rows
+from wordtally.operators.sketches import quantile_rows
 from wordtally.sources.tables import read_table
 from wordtally.work import work_partitions
 
@@ -45,12 +46,13 @@ def approx_top_words(
 ) -> DataFrame:
     """``rank, word, cnt_estimate``: the ``k`` most frequent words, estimated.
 
-    Every estimate is within ``relative_error * N`` below the true count (N =
+    Every estimate is within ``relative_error * N`` of the true count (N =
     word occurrences) and every word that beats the true k-th count by more
     than twice that is returned.
     """
     texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"], work_partitions(spark))
-    est = heavy_hitters(words(texts), "word", relative_error)
+    found = words(texts).agg(F.expr(f"approx_top_k(word, {k}, {ceil(4 / relative_error)})").alias("top"))
+    est = found.select(F.explode("top").alias("t")).select("t.item", "t.count").toDF("word", "cnt_estimate")
     return top_counts(est, k, cnt="cnt_estimate").select("rank", "word", "cnt_estimate")
 
 
@@ -76,14 +78,15 @@ def approx_words_per_text_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def sampled_word_counts(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 17
 ) -> DataFrame:
-    """``word, sample_cnt, cnt_estimate``: word counts from a Bernoulli sample of lines.
+    """``word, sample_cnt, cnt_estimate``: word counts from a sample of lines.
 
-    Each corpus line is kept with probability ``fraction`` (per task, no
-    shuffle); ``cnt_estimate`` scales the sample count by ``1 / fraction``,
+    A hash of text, line number and ``seed`` keeps each corpus line with
+    probability ``fraction``, so every run and every retried task keeps the same; ``cnt_estimate`` scales the sample count by ``1 / fraction``,
     an unbiased estimate of the true count.
     """
     texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"], work_partitions(spark))
-    lines = split_text_lines(texts).sample(withReplacement=False, fraction=fraction, seed=seed)
+    chance = F.pmod(F.xxhash64(F.lit(seed), "text_id", "line_no"), F.lit(1_000_000)) / 1_000_000
+    lines = split_text_lines(texts).where(chance < fraction)
     toks = lines.select(F.explode(tokenize(clean_line("line"))).alias("word")).where(F.col("word") != "")
     counts = word_counts(toks, out="sample_cnt")
     return counts.withColumn("cnt_estimate", F.col("sample_cnt") / F.lit(float(fraction)))

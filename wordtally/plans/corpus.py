@@ -33,7 +33,6 @@ from wordtally.operators.corpus import (
     words,
 )
 from wordtally.operators.counts import distinct_values, project_counts, vocabulary_stats, word_counts
-from wordtally.operators.joins import broadcast_if_small
 from wordtally.operators.ranking import (
     count_order,
     global_positions,
@@ -42,7 +41,7 @@ from wordtally.operators.ranking import (
     top_counts_per_group,
     top_k,
 )
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, spread
 from wordtally.work import job_dir, work_partitions
 
 TOP_K = 15
@@ -135,8 +134,8 @@ DISTINCT_WORDS_SQL = CORPUS_CTES + "SELECT DISTINCT word FROM words"
 
 
 def distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``word``: the corpus vocabulary, each word once."""
-    return distinct_values(words(_texts(spark, data_dir)))
+    """``word``: the corpus vocabulary, each word once.  Copies of a text add no word, so they stay in."""
+    return distinct_values(words(spread(read_table(spark, data_dir, "texts"))))
 
 
 CORPUS_VOCABULARY_STATS_SQL = CORPUS_CTES + """
@@ -225,7 +224,7 @@ def top_words_without_stop_words(spark: SparkSession, data_dir: str, k: int = TO
     into an anti join applied to the frequency table (after the count), so
     the join touches one row per distinct word and moves no counts.
     """
-    stop = broadcast_if_small(read_table(spark, data_dir, "stop_words").select("word").distinct())
+    stop = read_table(spark, data_dir, "stop_words").select("word").distinct()
     counts = _corpus_counts(spark, data_dir).join(stop, "word", "left_anti")
     return top_counts(counts, k)
 
@@ -318,7 +317,7 @@ def shared_vocabulary_by_collection(spark: SparkSession, data_dir: str) -> DataF
     those ranked after it.
     """
     vocab = (
-        words(_texts(spark, data_dir, "collection", "body"), keep=["collection"])
+        words(spread(read_table(spark, data_dir, "texts")), keep=["collection"])
         .where(F.col("collection").isNotNull())
         .select("collection", "word")
         .distinct()
