@@ -42,15 +42,33 @@ def test_near_duplicate_groups_match_brute_force(spark):
         for at in random.integers(0, 100, k % 6):
             changed[at] = f"w{k}"
         texts[k] = " ".join(changed)
+    assert_groups_match_brute_force(spark, texts)
+
+
+def test_copies_edited_too_much_for_the_group_keep_their_links_to_each_other(spark):
+    random, texts = np.random.default_rng(5), {}
+    for k in range(240):  # copies of three texts with up to five edits and shorter or longer ends
+        words = passage(30 + k % 3, 120).split()[: int(random.integers(90, 121))]
+        for at in random.integers(0, 90, random.integers(0, 6)):
+            words[at] = f"w{k // 9}x{at % 4}"
+        texts[k] = " ".join(words + passage(200 + k // 6, int(random.integers(0, 20))).split())
+    assert_groups_match_brute_force(spark, texts)
+
+
+def assert_groups_match_brute_force(spark, texts: dict):
     sets = {}
     for k, t in texts.items():
         w = (t or "").lower().split()
         sets[k] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    group = {k: k for k in texts}
-    for _ in texts:
-        for a, b in itertools.combinations(texts, 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
+    links = [
+        (a, b) for a, b in itertools.combinations(texts, 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    group, before = {k: k for k in texts}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     found = ngram_join.near_duplicates(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in texts}
 

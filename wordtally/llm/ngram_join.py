@@ -9,13 +9,16 @@ pair.  The join runs in two steps:
    over the fragments, this bounds the overlap that a document can have with
    any other; most documents are out after this step.
 2. The rest are compared by their rarest shared n-grams.  Within the documents
-   that share an n-gram, everyone is compared with one leader first.  Only
-   documents that this leaves in different groups are compared with each other,
-   so a large group of near copies costs links in proportion to its size.
+   that share an n-gram, everyone is compared with one leader first: the one
+   with the smallest share of n-grams of its own, which edited copies resemble
+   most.  Of documents that this leaves in different groups, two are compared
+   only if enough n-grams follow the first that they share.  So a large group of
+   near copies costs links in proportion to its size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +38,8 @@ PERCENT = 80
 PARTS = 4
 #: Bytes sent for an n-gram; its fragment stands for the rest of the hash.
 SENT = 5
+#: Sizes within a band differ by at most this factor.
+BAND = 1.05
 
 _ABOUT = "doc_id long, size int, low long, high long"
 _FRAGMENTS = f"fragment int, batch long, row binary, grams binary, {_ABOUT}"
@@ -176,8 +181,37 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _close_sizes(a: str, b: str) -> F.Column:
-    return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
+def _enough_left(a: str, b: str) -> F.Column:
+    """Whether two sets can be similar if they share nothing before this n-gram: ``rest`` counts it and those after it.
+
+    Holds for the first n-gram that two similar sets share, so no link is lost.
+    """
+    return F.expr(f"{100 + PERCENT} * least({a}.rest, {b}.rest) >= {PERCENT}L * ({a}.size + {b}.size)")
+
+
+def _band(size: F.Column) -> F.Column:
+    return F.floor(F.log(size) / math.log(BAND)).cast("int")
+
+
+def _candidates(held: DataFrame) -> DataFrame:
+    """Pairs ``(a, size_a, b, size_b)`` of different groups that may be similar.
+
+    ``held (gram, id, size, rest, group, outside)`` has the rarest n-grams of each
+    set.  Each row meets those of its n-gram and a band of sizes.  The smaller set
+    of a pair needs more n-grams in common, for its size, than the larger one, so
+    fewer of its rows take part.  Two sets inside the largest group never meet.
+    """
+    small = held.where(f"{100 + PERCENT} * rest >= {2 * PERCENT}L * size").withColumn("band", _band(F.col("size")))
+    least, most = _needed("size"), F.expr(f"least(size, (({100 + PERCENT} * rest) div {PERCENT}) - size)")
+    large = held.where(least <= most).withColumn("band", F.explode(F.sequence(_band(least), _band(most))))
+    pairs = [
+        x.alias("x").join(y.alias("y"), ["gram", "band"])
+        .where("x.group <> y.group and (y.size < x.size or (y.size = x.size and y.id < x.id))")
+        .where(_enough_left("x", "y"))
+        .select(F.col("x.id").alias("a"), F.col("x.size").alias("size_a"), F.col("y.id").alias("b"), F.col("y.size").alias("size_b"))
+        for x, y in ((large.where("outside"), small), (large.where("not outside"), small.where("outside")))
+    ]
+    return pairs[0].union(pairs[1]).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -219,32 +253,26 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     # of a set's n-grams, those that no other holds come first; one of the next few must be shared
     rarest = Window.partitionBy("id").orderBy("holders", "gram")
     ranked = sets.withColumn("place", F.row_number().over(rarest)).withColumn("shared", F.count("*").over(Window.partitionBy("id")))
-    index = ranked.where(F.col("place") <= F.col("shared") - _needed("size") + 1).select("gram", "id", "size").checkpoint()
+    index = ranked.where(F.col("place") <= F.col("shared") - _needed("size") + 1).select(
+        "gram", "id", "size", F.expr("shared - place + 1").alias("rest"), F.expr("1 - shared / size").alias("own")
+    ).checkpoint()
 
-    leaders = index.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("lead"))
+    leaders = index.groupBy("gram").agg(F.min(F.struct("own", "id", "size", "rest")).alias("lead")).select("gram", "lead.*")
     to_leader = (
-        index.join(leaders, "gram")
-        .where((F.col("id") != F.col("lead.id")) & _close_sizes("size", "lead.size"))
-        .select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("lead.id").alias("b"), F.col("lead.size").alias("size_b"))
-        .groupBy("a", "size_a").agg(F.min(F.struct("b", "size_b")).alias("lead")).select("a", "size_a", "lead.*")
+        index.alias("x").join(leaders.alias("y"), "gram").where("x.id <> y.id").where(_enough_left("x", "y"))
+        .groupBy(F.col("x.id").alias("a"), F.col("x.size").alias("size_a"))
+        .agg(F.min(F.struct("y.own", F.col("y.id").alias("b"), F.col("y.size").alias("size_b"))).alias("lead"))
+        .select("a", "size_a", "lead.b", "lead.size_b")
     )
     links = _linked(to_leader, sets).checkpoint()
-    grouped = index.join(components(links), "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
-    # only n-grams whose holders are in several groups; everyone outside the largest group meets everyone
+    grouped = index.drop("own").join(components(links), "id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    # only n-grams whose holders are in several groups
     by_group = grouped.groupBy("gram", "group").count().groupBy("gram").agg(
         F.max(F.struct("count", "group")).getField("group").alias("largest"), F.count("*").alias("groups")
     )
-    mixed = grouped.join(by_group.where("groups > 1"), "gram")
-    outside = mixed.where("group <> largest").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "group")))
-    across = (
-        outside.join(mixed.select("gram", "id", "size", "group"), "gram")
-        .where((F.col("group_a") != F.col("group")) & _close_sizes("size_a", "size"))
-        .select(
-            F.least("id_a", "id").alias("a"), F.expr("if(id_a < id, size_a, size)").alias("size_a"),
-            F.greatest("id_a", "id").alias("b"), F.expr("if(id_a < id, size, size_a)").alias("size_b"),
-        )
-        .distinct()
-    )
+    mixed = grouped.join(by_group.where("groups > 1"), "gram").withColumn("outside", F.expr("group <> largest")).checkpoint()
+    across = _candidates(mixed)
     groups = components(links.union(_linked(across, sets)))
     members = stand_in.select("doc_id", "id").distinct().join(groups, "id", "left")
     members = members.select(F.col("doc_id").alias("member"), F.coalesce("component_id", "id").alias("component_id"))
