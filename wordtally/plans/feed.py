@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import utc_day
 from wordtally.operators.counts import word_counts
 from wordtally.operators.feed import distinct_lines, feed_words, with_window
-from wordtally.operators.ranking import global_positions, top_counts, top_counts_per_group
+from wordtally.operators.ranking import global_positions, top_counts_per_group
 from wordtally.sources.tables import read_table
 
 TOP_K = 15
@@ -210,20 +210,3 @@ def hourly_vocabulary(lines: DataFrame) -> DataFrame:
     return windows.join(vocab, "window_start", "left").select(
         "window_start", F.coalesce("words", zero).alias("words"), F.coalesce("distinct_words", zero).alias("distinct_words")
     )
-
-
-def late_lines(lines: DataFrame) -> DataFrame:
-    """``line_id, source_id, line_no, written_at, received_at`` of late lines."""
-    return with_window(lines).where(F.col("late")).select(
-        "line_id", "source_id", "line_no", "written_at", "received_at"
-    )
-
-
-def feed_counts(lines: DataFrame) -> DataFrame:
-    """``word, cnt`` over all distinct lines, late ones included."""
-    return word_counts(feed_words(lines))
-
-
-def feed_top_words(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``rank, word, cnt``: the ``k`` most frequent words of the feed."""
-    return top_counts(feed_counts(lines), k)

@@ -1,34 +1,21 @@
 """Structured Streaming jobs over the live line feed.
 
-Every job reads ``feed_lines`` as a file stream, keeps one row per
-``line_id`` and writes to a sink whose progress is recorded in a checkpoint
-folder, so a stopped job resumes where it left off with no line lost or
-counted twice.
-
-* Redelivered copies are dropped by a streaming de-duplication keyed by
-  ``(line_id, received_at)`` (copies are identical).  Its state is bounded by
-  a watermark on ``received_at``: a copy that shows up after the watermark
-  has passed its arrival time is dropped as late, which is right because
-  the line itself was seen before it.
-* Hourly windows use a watermark on ``window_start``.  Accepted lines reach
-  a window at most two hours after it starts (one hour of window, one of
-  allowed lateness), so a window whose start lies more than
-  :data:`WINDOW_HORIZON` behind the newest window seen can no longer change;
-  Spark then appends its rows once.  Which lines are late is decided per
-  line from its own timestamps, not from processing order.  This needs the
-  feed to be read in arrival order (``received_at`` never decreasing, apart
-  from redelivered copies), as a live feed is: an accepted line's window
-  starts at most two hours before its arrival, so it is never behind the
-  watermark.  Replaying a table whose rows are shuffled across several
-  micro-batches breaks that order; read such a table in one micro-batch.
-* Running totals are kept current in a versioned table
-  (:class:`wordtally.streaming.storage.VersionedTable`), one finished
-  snapshot per micro-batch.
+Every job reads ``feed_lines`` as a file stream and counts each line once,
+in whatever order lines arrive and wherever the job is stopped and started.
+
+* **Copies.**  Each micro-batch records the ids of the lines it took in a
+  log.  Later micro-batches leave those lines out.  Copies of a line share
+  ``received_at``, so a micro-batch reads only the part of the log that its
+  own arrival times span.
+* **Results add up.**  A micro-batch appends what its new lines add: rows,
+  counts or sketches.  Its cost follows the new data, not the history.  Reading
+  a result sums the parts, so a line that comes long after its hour was first
+  reported still counts there.
+* **Late lines** are told by their own timestamps, not by processing order.
 
 The ``feed_*`` functions taking ``(spark, data_dir)`` run a job to the end of
-the available input (``availableNow``) and return its result table.  Windows
-still open at that point are not yet in the append-only table; the hourly
-reports add them as provisional rows computed from the same input.
+the available input (``availableNow``) and return its result.  With the same
+``work`` folder, the next call goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -41,36 +28,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtally.functions.text import clean_line, line_words
 from wordtally.operators.counts import word_counts
-from wordtally.operators.feed import distinct_lines, feed_words, with_window
+from wordtally.operators.feed import WINDOW, distinct_lines, feed_words, with_window
 from wordtally.operators.ranking import top_counts
-from wordtally.plans import feed as batch
-from wordtally.sources.tables import FEED_LINES, read_table
 from wordtally.streaming.sources import stream_table
-from wordtally.streaming.storage import VersionedTable
+from wordtally.streaming.storage import EpochLog
 from wordtally.work import job_dir
 
-# Watermark delay on received_at for the de-duplication state.
-DEDUP_HORIZON = "2 hours"
-# Watermark delay on window_start: more than the 1 h window plus 1 h lateness.
-WINDOW_HORIZON = "3 hours"
-# Sketch precision of the hourly distinct estimate; windows hold few words, so
-# register collisions matter and a finer sketch keeps them rare.
-DISTINCT_RSD = 0.005
+# Each window's sketch has 2^16 registers: a standard error of about 0.4 %.
+SKETCH_BITS = 16
 
-LINE_SCHEMA = FEED_LINES
+SEEN_SCHEMA = "line_id long, received_micros long"
+LINE_SCHEMA = "line_id long, source_id long, line_no long, line string, written_at timestamp, received_at timestamp"
 CLEAN_SCHEMA = "line_id long, source_id long, line_no long, line string"
 LATE_SCHEMA = "line_id long, source_id long, line_no long, written_at timestamp, received_at timestamp"
 WINDOW_SCHEMA = "window_start timestamp, word string, cnt long"
-APPROX_SCHEMA = "window_start timestamp, distinct_estimate double"
+SKETCH_SCHEMA = "window_start timestamp, sketch binary"
 COUNTS_SCHEMA = "word string, cnt long"
 
 
-# ------------------------------------------------------------- transformations
-
-
-def deduplicated(lines: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """One row per line of a feed stream (copies share line_id and received_at)."""
-    return lines.withWatermark("received_at", horizon).dropDuplicates(["line_id", "received_at"])
+# ------------------------------------------------- what new lines add to a result
 
 
 def cleaned(lines: DataFrame) -> DataFrame:
@@ -85,19 +61,13 @@ def late(lines: DataFrame) -> DataFrame:
     )
 
 
-def windowed(lines: DataFrame, horizon: str = WINDOW_HORIZON) -> DataFrame:
-    """Distinct accepted lines of a feed stream with ``window_start``, under one watermark.
-
-    A streaming query may define only one watermark, so windowed jobs drop
-    copies by ``(line_id, window_start)`` (copies share ``written_at``) under
-    the ``window_start`` watermark instead of the ``received_at`` one.
-    """
-    tagged = with_window(lines).withWatermark("window_start", horizon)
-    return tagged.dropDuplicates(["line_id", "window_start"]).where(~F.col("late"))
+def accepted(lines: DataFrame) -> DataFrame:
+    """Lines that came in time for their window, with ``window_start``."""
+    return with_window(lines).where(~F.col("late"))
 
 
-def hourly_windows(lines: DataFrame, horizon: str = WINDOW_HORIZON) -> DataFrame:
-    """``window_start, word, cnt`` over accepted lines, final rows only in append mode.
+def hourly_windows(lines: DataFrame) -> DataFrame:
+    """``window_start, word, cnt`` over accepted lines.
 
     Besides one row per word, each window carries one row with a NULL word
     whose ``cnt`` is its number of accepted lines, so windows whose lines
@@ -107,42 +77,19 @@ def hourly_windows(lines: DataFrame, horizon: str = WINDOW_HORIZON) -> DataFrame
         F.array(F.lit(None).cast("string")),
         F.coalesce(line_words("line"), F.array().cast("array<string>")),
     )
-    exploded = windowed(lines, horizon).select("window_start", F.explode(items).alias("word"))
+    exploded = accepted(lines).select("window_start", F.explode(items).alias("word"))
     return exploded.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def hourly_distinct_estimate(lines: DataFrame, horizon: str = WINDOW_HORIZON) -> DataFrame:
-    """``window_start, distinct_estimate`` per window with accepted words (HyperLogLog)."""
-    ws = feed_words(windowed(lines, horizon), keep=["window_start"])
-    return ws.groupBy("window_start").agg(
-        F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_estimate")
-    )
+def hourly_sketches(lines: DataFrame) -> DataFrame:
+    """``window_start, sketch``: a HyperLogLog sketch of the words of each window."""
+    words = feed_words(accepted(lines), keep=["window_start"])
+    return words.groupBy("window_start").agg(F.hll_sketch_agg("word", SKETCH_BITS).alias("sketch"))
 
 
 # ------------------------------------------------------------------- runners
 
 
-def start_append(df: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table (exactly once through the sink's log)."""
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def start_snapshots(df: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write the complete result of an aggregating stream as one snapshot per micro-batch."""
-
-    def write(batch_df: DataFrame, epoch_id: int) -> None:
-        table.write(batch_df, epoch_id)
-
-    writer = df.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -151,12 +98,38 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def _stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return stream_table(spark, data_dir, "feed_lines", max_files_per_trigger)
+def take_new_lines(seen: EpochLog, batch: DataFrame, epoch: int) -> DataFrame:
+    """One row per line of ``batch`` that no earlier micro-batch has taken."""
+    spark = batch.sparkSession
+    arrival = F.unix_micros("received_at")
+    first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+    earlier = seen.read(spark, below=epoch).where(
+        F.col("received_micros").between(F.lit(first), F.lit(last)) | F.col("received_micros").isNull()
+    )
+    lines = distinct_lines(batch, [c for c in batch.columns if c != "line_id"])
+    return lines.join(earlier.select("line_id"), "line_id", "left_anti")
+
+
+def start_job(
+    lines: DataFrame, build: Callable[[DataFrame], DataFrame], folder: str, schema: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append ``build(new lines)`` of every micro-batch to the log ``<folder>/table``.
+
+    Both logs of a micro-batch follow from its input and from earlier
+    micro-batches only, so one that is replayed after a stop changes nothing.
+    """
+    seen, table = EpochLog(f"{folder}/seen", SEEN_SCHEMA), EpochLog(f"{folder}/table", schema)
 
+    def each(batch: DataFrame, epoch: int) -> None:
+        fresh = take_new_lines(seen, batch, epoch).persist()
+        try:
+            table.write(build(fresh), epoch)
+            seen.write(fresh.select("line_id", F.unix_micros("received_at").alias("received_micros")), epoch)
+        finally:
+            fresh.unpersist()
 
-def _work(spark: SparkSession, name: str, work: str | None) -> str:
-    return (work or job_dir(spark, name)).rstrip("/")
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_job(
@@ -164,14 +137,14 @@ def run_job(
     data_dir: str,
     name: str,
     build: Callable[[DataFrame], DataFrame],
+    schema: str,
     work: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str:
-    """Run one append job over the feed to the end of its input; return its work folder."""
-    folder = _work(spark, name, work)
-    query = start_append(build(_stream(spark, data_dir, max_files_per_trigger)), f"{folder}/table", f"{folder}/checkpoint")
-    run_to_end(query)
-    return folder
+) -> DataFrame:
+    """Run one job over the feed to the end of its input; return all rows that its micro-batches added."""
+    folder = (work or job_dir(spark, name)).rstrip("/")
+    run_to_end(start_job(stream_table(spark, data_dir, "feed_lines", max_files_per_trigger), build, folder, schema))
+    return EpochLog(f"{folder}/table", schema).read(spark).drop("epoch")
 
 
 # ------------------------------------------------------------ feed_* jobs
@@ -179,99 +152,60 @@ def run_job(
 
 def feed_dedup_lines(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Every distinct line written once to a table, all columns as given."""
-    folder = run_job(spark, data_dir, "feed_dedup_lines", deduplicated, work)
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/table")
+    columns = [c.split()[0] for c in LINE_SCHEMA.split(", ")]
+    return run_job(spark, data_dir, "feed_dedup_lines", lambda s: s.select(columns), LINE_SCHEMA, work)
 
 
 def feed_clean_lines(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``line_id, source_id, line_no, line``: each distinct line cleaned, appended once."""
-    folder = run_job(spark, data_dir, "feed_clean_lines", lambda s: cleaned(deduplicated(s)), work)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/table")
+    return run_job(spark, data_dir, "feed_clean_lines", cleaned, CLEAN_SCHEMA, work)
 
 
 def feed_late_lines(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Quarantine table of lines that arrived too late for their hourly window."""
-    folder = run_job(spark, data_dir, "feed_late_lines", lambda s: late(deduplicated(s)), work)
-    return spark.read.schema(LATE_SCHEMA).parquet(f"{folder}/table")
-
-
-def _closed_and_open(
-    spark: SparkSession, data_dir: str, folder: str, schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """Final rows from the table and the distinct input lines of windows still open."""
-    closed = spark.read.schema(schema).parquet(f"{folder}/table")
-    last = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
-    lines = distinct_lines(read_table(spark, data_dir, "feed_lines"), ["written_at", "received_at", "line"])
-    if last is not None:
-        lines = lines.where(F.col("written_at") >= F.timestamp_micros(F.lit(last + 3_600_000_000)))
-    return closed, lines
+    return run_job(spark, data_dir, "feed_late_lines", late, LATE_SCHEMA, work)
 
 
 def feed_hourly_windows(
     spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Run the hourly window job; return (final rows, lines of still-open windows)."""
-    folder = run_job(spark, data_dir, "feed_hourly_windows", hourly_windows, work, max_files_per_trigger)
-    return _closed_and_open(spark, data_dir, folder, WINDOW_SCHEMA)
+) -> DataFrame:
+    """Run the hourly window job; return its sums (see :func:`hourly_windows`)."""
+    parts = run_job(spark, data_dir, "feed_hourly_windows", hourly_windows, WINDOW_SCHEMA, work, max_files_per_trigger)
+    return parts.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def feed_hourly_word_counts(
     spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """``window_start, window_end, word, cnt`` per hour of writing, late lines dropped."""
-    closed, open_lines = feed_hourly_windows(spark, data_dir, work, max_files_per_trigger)
-    final = closed.where(F.col("word").isNotNull()).select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "word", "cnt"
+    windows = feed_hourly_windows(spark, data_dir, work, max_files_per_trigger)
+    return windows.where(F.col("word").isNotNull()).select(
+        "window_start", (F.col("window_start") + F.expr(WINDOW)).alias("window_end"), "word", "cnt"
     )
-    return final.unionByName(batch.hourly_word_counts(open_lines))
 
 
 def feed_hourly_vocabulary(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``window_start, words, distinct_words`` per hour holding an accepted line."""
-    closed, open_lines = feed_hourly_windows(spark, data_dir, work)
-    final = closed.groupBy("window_start").agg(
+    return feed_hourly_windows(spark, data_dir, work).groupBy("window_start").agg(
         F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("words"),
         F.count("word").cast("long").alias("distinct_words"),
     )
-    return final.unionByName(batch.hourly_vocabulary(open_lines))
 
 
 def feed_hourly_distinct_words_approx(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """``window_start, distinct_estimate``: estimated distinct words per hour."""
-    folder = run_job(
-        spark, data_dir, "feed_hourly_distinct_words_approx", hourly_distinct_estimate, work
-    )
-    closed, open_lines = _closed_and_open(spark, data_dir, folder, APPROX_SCHEMA)
-    accepted = with_window(open_lines).where(~F.col("late"))
-    provisional = feed_words(accepted, keep=["window_start"]).groupBy("window_start").agg(
-        F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_estimate")
+    parts = run_job(spark, data_dir, "feed_hourly_distinct_words_approx", hourly_sketches, SKETCH_SCHEMA, work)
+    return parts.groupBy("window_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_estimate")
     )
-    return closed.unionByName(provisional)
-
-
-def running_counts(lines: DataFrame) -> DataFrame:
-    """``word, cnt`` over the distinct lines of a feed stream, late lines included."""
-    return word_counts(feed_words(deduplicated(lines)))
-
-
-def run_word_counts(
-    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
-) -> VersionedTable:
-    """Keep the feed's running word counts current in a versioned table."""
-    folder = _work(spark, "feed_word_counts", work)
-    table = VersionedTable(f"{folder}/table")
-    counts = running_counts(_stream(spark, data_dir, max_files_per_trigger))
-    run_to_end(start_snapshots(counts, table, f"{folder}/checkpoint"))
-    return table
 
 
 def feed_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """``word, cnt``: the running counts table once the available feed has been read."""
-    table = run_word_counts(spark, data_dir, work)
-    return table.read(spark, schema=COUNTS_SCHEMA)
+    """``word, cnt`` over the distinct lines of the feed so far, late lines included."""
+    parts = run_job(spark, data_dir, "feed_word_counts", lambda s: word_counts(feed_words(s)), COUNTS_SCHEMA, work)
+    return parts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
 def feed_most_common_words(spark: SparkSession, data_dir: str, work: str | None = None, k: int = 15) -> DataFrame:
     """``rank, word, cnt``: the ``k`` most frequent words of the feed, from the running counts."""
-    table = run_word_counts(spark, data_dir, work)
-    return top_counts(table.read(spark, schema=COUNTS_SCHEMA), k)
+    return top_counts(feed_word_counts(spark, data_dir, work), k)
