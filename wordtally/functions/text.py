@@ -98,6 +98,16 @@ def text_words(body: Column | str) -> Column:
     return F.filter(F.split(kept, "[ \r\n]+", -1), lambda w: w != "")
 
 
+def marked_words(body: Column | str) -> Column:
+    """All words of a body in order, with ``"\\n"`` standing between the words of different lines.
+
+    Words that follow each other directly in a line are neighbours in this
+    array, and no others are.  So phrases need no line rows.
+    """
+    kept = F.lower(F.regexp_replace(_col(body), BODY_DROP_PATTERN, ""))
+    return F.filter(F.split(F.regexp_replace(kept, EOL, " \n "), " +", -1), lambda w: w != "")
+
+
 def line_words(line: Column | str) -> Column:
     """All words of one line (no terminators inside) as an array.
 

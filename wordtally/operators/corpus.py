@@ -22,6 +22,7 @@ from wordtally.functions.text import (
     text_words,
     tokenize,
 )
+from wordtally.work import ensure_checkpoint_dir
 
 
 def distinct_rows(
@@ -52,6 +53,28 @@ def distinct_rows(
     return projected.distinct()
 
 
+#: Up to so many rows, which take about 20 MB, the list of rows to leave out is sent to every executor.
+MAX_SENT_ROWS = 100_000
+
+
+def last_rows(table: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """``columns`` of one row per ``key``: the last by ``order``, and one of those that are equal in it.
+
+    Texts stay where they are.  Only keys, ``order`` and the rows' places in
+    their files are shuffled, to list the rows to leave out.  If there are few,
+    that list is sent to the executors; otherwise Spark joins it like any table.
+    ``table`` must be a Parquet scan.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
+    file, row = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    places = table.select(key, F.struct(*order, file, row).alias("_at"))
+    last = places.groupBy(key).agg(F.max("_at").alias("_last"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    others = places.join(last, key).where("_at <> _last").select("_at._file", "_at._row").checkpoint()
+    if others.count() <= MAX_SENT_ROWS:
+        others = F.broadcast(others)
+    return table.select(*columns, file, row).join(others, ["_file", "_row"], "left_anti").select(*columns)
+
+
 def split_text_lines(
     texts: DataFrame, body: str = "body", keep: Sequence[str] = ("text_id",)
 ) -> DataFrame:

@@ -256,6 +256,22 @@ def collection_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(words(_texts(spark, data_dir, "collection", "body"), keep=["collection"]), by=["collection"])
 
 
+COLLECTION_HAPAX_SHARE_SQL = CORPUS_CTES + """
+, c AS (SELECT collection, word, count(*) AS cnt FROM words GROUP BY collection, word)
+SELECT collection, count(*)::BIGINT AS vocabulary, (count(*) FILTER (cnt = 1))::BIGINT AS hapaxes,
+       (count(*) FILTER (cnt = 1))::DOUBLE / count(*) AS share
+FROM c GROUP BY collection
+"""
+
+
+def collection_hapax_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``collection, vocabulary, hapaxes, share``: how much of a collection's vocabulary occurs only once in it."""
+    counts = collection_word_counts(spark, data_dir).groupBy("collection").agg(
+        F.count(F.lit(1)).alias("vocabulary"), F.count_if(F.col("cnt") == 1).alias("hapaxes")
+    )
+    return counts.withColumn("share", F.col("hapaxes") / F.col("vocabulary"))
+
+
 TOP_WORDS_BY_COLLECTION_SQL = CORPUS_CTES + """
 SELECT collection, rank, word, cnt FROM (
   SELECT collection, word, count(*)::BIGINT AS cnt,

@@ -7,13 +7,13 @@ quarantine -- are in :mod:`wordtally.streaming.feed`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import utc_day
 from wordtally.operators.counts import word_counts
 from wordtally.operators.feed import distinct_lines, feed_words, with_window
-from wordtally.operators.ranking import global_positions, top_counts_per_group
+from wordtally.operators.ranking import global_positions, top_counts_per_group, top_k_per_group
 from wordtally.sources.tables import read_table
 
 TOP_K = 15
@@ -131,6 +131,95 @@ def feed_numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FEED_TRENDING_WORDS_SQL = FEED_CTES + """
+, c AS (SELECT (written_at AT TIME ZONE 'UTC')::DATE AS day, word, count(*) AS cnt FROM words GROUP BY ALL),
+g AS (
+  SELECT c.day, c.word, c.cnt, coalesce(p.cnt, 0) AS prev_cnt
+  FROM c LEFT JOIN c p ON p.word = c.word AND p.day = c.day - 1
+  WHERE c.day - 1 IN (SELECT (written_at AT TIME ZONE 'UTC')::DATE FROM f)
+)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY (cnt + 1) / (prev_cnt + 1)::DOUBLE DESC, cnt DESC, word)::BIGINT AS rank,
+       word, cnt::BIGINT AS cnt, prev_cnt::BIGINT AS prev_cnt
+FROM g WHERE cnt > prev_cnt QUALIFY rank <= 15
+"""
+
+
+def feed_trending_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """``day, rank, word, cnt, prev_cnt``: per UTC day, the ``k`` words that grew most against the day before.
+
+    Growth is ``(cnt + 1) / (prev_cnt + 1)``.  Each day's counts are also passed
+    on to the next day, where they meet that day's own in one sum; no join of
+    counts is needed.  Days without a line on the day before are left out.
+    """
+    lines = _lines(spark, data_dir, "written_at", "line").withColumn("day", utc_day("written_at"))
+    counts = word_counts(feed_words(lines, keep=["day"]), by=["day"])
+    zero = F.lit(0).cast("long")
+    both = counts.withColumn("prev_cnt", zero).unionByName(
+        counts.select(F.date_add("day", 1).alias("day"), "word", zero.alias("cnt"), F.col("cnt").alias("prev_cnt"))
+    )
+    grown = both.groupBy("day", "word").agg(F.sum("cnt").alias("cnt"), F.sum("prev_cnt").alias("prev_cnt"))
+    after = read_table(spark, data_dir, "feed_lines").select(F.date_add(utc_day("written_at"), 1).alias("day")).distinct()
+    growth = (F.col("cnt") + 1) / (F.col("prev_cnt") + 1)
+    order = [growth.desc(), F.col("cnt").desc(), F.col("word").asc()]
+    best = top_k_per_group(grown.where("cnt > prev_cnt").join(after, "day", "left_semi"), ["day"], k, order)
+    return best.select("day", "rank", "word", "cnt", "prev_cnt")
+
+
+FEED_SOURCE_VOCABULARY_GROWTH_SQL = FEED_CTES + """
+, d AS (SELECT DISTINCT source_id, (written_at AT TIME ZONE 'UTC')::DATE AS day FROM f),
+n AS (
+  SELECT source_id, day, count(*) AS n FROM (
+    SELECT source_id, word, min((written_at AT TIME ZONE 'UTC')::DATE) AS day FROM words GROUP BY source_id, word
+  ) GROUP BY source_id, day
+)
+SELECT source_id, day, coalesce(n, 0)::BIGINT AS new_words,
+       (sum(coalesce(n, 0)) OVER (PARTITION BY source_id ORDER BY day))::BIGINT AS vocabulary
+FROM d LEFT JOIN n USING (source_id, day)
+"""
+
+
+def feed_source_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source_id, day, new_words, vocabulary``: words first seen in a source on each day it wrote, and all so far.
+
+    First days and days of writing do not change when lines are delivered
+    twice, so copies stay in.  Days without a new word come from the lines, as
+    rows without a word.
+    """
+    lines = read_table(spark, data_dir, "feed_lines").select("source_id", utc_day("written_at").alias("day"), "line")
+    firsts = feed_words(lines, keep=["source_id", "day"]).groupBy("source_id", "word").agg(F.min("day").alias("day"))
+    written = lines.select("source_id", F.lit(0).cast("long").alias("_new"), "day").distinct()
+    per_day = firsts.select("source_id", F.lit(1).cast("long").alias("_new"), "day").unionByName(written)
+    so_far = Window.partitionBy("source_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        per_day.groupBy("source_id", "day")
+        .agg(F.sum("_new").alias("new_words"))
+        .withColumn("vocabulary", F.sum("new_words").over(so_far))
+    )
+
+
+FEED_SOURCE_SESSIONS_SQL = FEED_CTES + """
+, counted AS (SELECT f.line_id, f.source_id, f.written_at, count(w.word) AS n
+  FROM f LEFT JOIN words w USING (line_id) GROUP BY ALL),
+starts AS (
+  SELECT *, CASE WHEN written_at <= lag(written_at) OVER p + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM counted
+  WINDOW p AS (PARTITION BY source_id ORDER BY written_at, line_id)
+), numbered AS (SELECT *, sum(new) OVER (PARTITION BY source_id ORDER BY written_at, line_id) AS session FROM starts)
+SELECT source_id, min(written_at) AS started_at, max(written_at) AS ended_at, count(*)::BIGINT AS lines, sum(n)::BIGINT AS words
+FROM numbered GROUP BY source_id, session
+"""
+
+FEED_UNKNOWN_WORDS_SQL = FEED_CTES + r"""
+, corpus AS (
+  SELECT DISTINCT unnest(regexp_split_to_array(lower(regexp_replace(body, '[^A-Za-z0-9 
+]+', '', 'g')), '[ 
+]+')) AS word
+  FROM texts
+)
+SELECT word, count(*)::BIGINT AS cnt, count(DISTINCT source_id)::BIGINT AS sources, min(written_at) AS first_written
+FROM words WHERE word NOT IN (SELECT word FROM corpus WHERE word IS NOT NULL) GROUP BY word
+"""
+
+
 SOURCE_KIND_TOP_WORDS_SQL = FEED_CTES + """
 SELECT kind, rank, word, cnt FROM (
   SELECT s.kind, w.word, count(*)::BIGINT AS cnt,
@@ -191,13 +280,6 @@ FROM feed_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1
 """
 
 
-def hourly_word_counts(lines: DataFrame) -> DataFrame:
-    """``window_start, window_end, word, cnt`` over accepted (not late) distinct lines."""
-    accepted = with_window(lines).where(~F.col("late"))
-    counts = word_counts(feed_words(accepted, keep=["window_start"]), by=["window_start"])
-    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "word", "cnt")
-
-
 def hourly_vocabulary(lines: DataFrame) -> DataFrame:
     """``window_start, words, distinct_words`` per window holding an accepted line."""
     accepted = with_window(lines).where(~F.col("late"))

@@ -32,6 +32,11 @@ r AS (
 SELECT path, text_id, loaded_at, loads::BIGINT AS loads FROM r WHERE rn = 1
 """
 
+CURRENT_SEARCH_INDEX_SQL = CORPUS_CTES.replace(DEDUP_ROW, CURRENT_ROW) + """
+SELECT word, path, text_id, count(*)::BIGINT AS cnt, list_sort(list(DISTINCT line_no::BIGINT)) AS line_nos
+FROM words GROUP BY word, path, text_id
+"""
+
 CURRENT_CORPUS_WORD_COUNTS_SQL = CORPUS_CTES.replace(DEDUP_ROW, CURRENT_ROW) + "SELECT word, cnt FROM counts"
 
 

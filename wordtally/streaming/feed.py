@@ -7,10 +7,12 @@ in whatever order lines arrive and wherever the job is stopped and started.
   log.  Later micro-batches leave those lines out.  Copies of a line share
   ``received_at``, so a micro-batch reads only the part of the log that its
   own arrival times span.
-* **Results add up.**  A micro-batch appends what its new lines add: rows,
-  counts or sketches.  Its cost follows the new data, not the history.  Reading
-  a result sums the parts, so a line that comes long after its hour was first
-  reported still counts there.
+* **Results add up.**  A micro-batch adds what its new lines bring: rows,
+  counts, sessions or sketches.  Tables of counts and sessions are current after
+  every micro-batch; their parts are folded together now and then.
+* **Hours are final once.**  Counts of an hour are kept aside until every line
+  that may still count has arrived, and are then appended once.  If lines arrive
+  out of order after that, what they add is appended as a correction.
 * **Late lines** are told by their own timestamps, not by processing order.
 
 The ``feed_*`` functions taking ``(spark, data_dir)`` run a job to the end of
@@ -27,12 +29,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtally.functions.text import clean_line, line_words
-from wordtally.operators.counts import word_counts
-from wordtally.operators.feed import WINDOW, distinct_lines, feed_words, with_window
+from wordtally.operators.corpus import words
+from wordtally.operators.counts import distinct_values, word_counts
+from wordtally.operators.feed import (
+    ALLOWED_LATENESS,
+    WINDOW,
+    distinct_lines,
+    feed_words,
+    line_sessions,
+    merge_sessions,
+    with_window,
+)
 from wordtally.operators.ranking import top_counts
+from wordtally.sources.tables import read_table, spread
 from wordtally.streaming.sources import stream_table
-from wordtally.streaming.storage import EpochLog
-from wordtally.work import job_dir
+from wordtally.streaming.storage import EpochLog, FoldedTable, VersionedTable
+from wordtally.work import ensure_checkpoint_dir, job_dir
 
 # Each window's sketch has 2^16 registers: a standard error of about 0.4 %.
 SKETCH_BITS = 16
@@ -44,6 +56,8 @@ LATE_SCHEMA = "line_id long, source_id long, line_no long, written_at timestamp,
 WINDOW_SCHEMA = "window_start timestamp, word string, cnt long"
 SKETCH_SCHEMA = "window_start timestamp, sketch binary"
 COUNTS_SCHEMA = "word string, cnt long"
+SESSION_SCHEMA = "source_id long, started_at timestamp, ended_at timestamp, lines long, words long"
+UNKNOWN_SCHEMA = "word string, source_id long, cnt long, first_written timestamp"
 
 
 # ------------------------------------------------- what new lines add to a result
@@ -90,6 +104,11 @@ def hourly_sketches(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- runners
 
 
+def add_up(parts: DataFrame, *keys: str) -> DataFrame:
+    """``keys..., cnt``: the sum of all parts of each count."""
+    return parts.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -111,19 +130,19 @@ def take_new_lines(seen: EpochLog, batch: DataFrame, epoch: int) -> DataFrame:
 
 
 def start_job(
-    lines: DataFrame, build: Callable[[DataFrame], DataFrame], folder: str, schema: str, trigger: dict | None = None
+    lines: DataFrame, add: Callable[[DataFrame, int], None], folder: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append ``build(new lines)`` of every micro-batch to the log ``<folder>/table``.
+    """Call ``add(new lines, epoch)`` for every micro-batch.
 
-    Both logs of a micro-batch follow from its input and from earlier
-    micro-batches only, so one that is replayed after a stop changes nothing.
+    What ``add`` writes must follow from the new lines and from what earlier
+    micro-batches wrote.  Then one that is replayed after a stop changes nothing.
     """
-    seen, table = EpochLog(f"{folder}/seen", SEEN_SCHEMA), EpochLog(f"{folder}/table", schema)
+    seen = EpochLog(f"{folder}/seen", SEEN_SCHEMA)
 
     def each(batch: DataFrame, epoch: int) -> None:
         fresh = take_new_lines(seen, batch, epoch).persist()
         try:
-            table.write(build(fresh), epoch)
+            add(fresh, epoch)
             seen.write(fresh.select("line_id", F.unix_micros("received_at").alias("received_micros")), epoch)
         finally:
             fresh.unpersist()
@@ -139,12 +158,55 @@ def run_job(
     build: Callable[[DataFrame], DataFrame],
     schema: str,
     work: str | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run one job over the feed to the end of its input; return all rows that its micro-batches added."""
+    """Add ``build(new lines)`` of every micro-batch to a table, to the end of the feed; return the table.
+
+    With ``fold`` it is a :class:`FoldedTable`, otherwise a log of all rows added.
+    """
     folder = (work or job_dir(spark, name)).rstrip("/")
-    run_to_end(start_job(stream_table(spark, data_dir, "feed_lines", max_files_per_trigger), build, folder, schema))
-    return EpochLog(f"{folder}/table", schema).read(spark).drop("epoch")
+    table = FoldedTable(f"{folder}/table", schema, fold) if fold else EpochLog(f"{folder}/table", schema)
+    lines = stream_table(spark, data_dir, "feed_lines", max_files_per_trigger)
+    run_to_end(start_job(lines, lambda fresh, epoch: table.write(build(fresh), epoch), folder))
+    return table.read(spark).drop("epoch")
+
+
+class HourlyWindows:
+    """Word counts per hour of writing, appended to a table once the hour is final.
+
+    ``final`` holds each hour's counts (see :func:`hourly_windows`), and marks
+    what lines arriving out of order have added since.  ``open`` holds the hours
+    that may still grow, and ``clock`` the latest arrival.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+        self.final = EpochLog(f"{self.folder}/final", f"{WINDOW_SCHEMA}, correction boolean")
+        self.open = VersionedTable(f"{self.folder}/open")
+        self.clock = VersionedTable(f"{self.folder}/clock")
+
+    def add(self, fresh: DataFrame, epoch: int) -> None:
+        spark = fresh.sparkSession
+        before = self.clock.read_below(spark, epoch, "micros long")
+        arrived = before.unionByName(fresh.select(F.unix_micros("received_at").alias("micros")))
+        self.clock.write(arrived.agg(F.max("micros").alias("micros")), epoch)
+        latest = F.coalesce(F.max("micros"), F.lit(-(2**62)))
+        then = before.agg(latest).first()[0]
+        now = self.clock.read(spark, epoch, "micros long").agg(latest).first()[0]
+        deadline = F.unix_micros(F.col("window_start") + F.expr(WINDOW) + F.expr(ALLOWED_LATENESS))
+        counts = self.open.read_below(spark, epoch, WINDOW_SCHEMA).unionByName(hourly_windows(fresh))
+        counts = add_up(counts, "window_start", "word").persist()
+        try:
+            self.final.write(counts.where(deadline < now).withColumn("correction", deadline < then), epoch)
+            self.open.write(counts.where(deadline >= now), epoch)
+        finally:
+            counts.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All hours so far, those still open included."""
+        final = self.final.read(spark).select("window_start", "word", "cnt")
+        return add_up(final.unionByName(self.open.read(spark, schema=WINDOW_SCHEMA)), "window_start", "word")
 
 
 # ------------------------------------------------------------ feed_* jobs
@@ -169,9 +231,11 @@ def feed_late_lines(spark: SparkSession, data_dir: str, work: str | None = None)
 def feed_hourly_windows(
     spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the hourly window job; return its sums (see :func:`hourly_windows`)."""
-    parts = run_job(spark, data_dir, "feed_hourly_windows", hourly_windows, WINDOW_SCHEMA, work, max_files_per_trigger)
-    return parts.groupBy("window_start", "word").agg(F.sum("cnt").alias("cnt"))
+    """Run the hourly window job; return the counts of all hours (see :class:`HourlyWindows`)."""
+    windows = HourlyWindows(work or job_dir(spark, "feed_hourly_windows"))
+    lines = stream_table(spark, data_dir, "feed_lines", max_files_per_trigger)
+    run_to_end(start_job(lines, windows.add, windows.folder))
+    return windows.read(spark)
 
 
 def feed_hourly_word_counts(
@@ -200,12 +264,58 @@ def feed_hourly_distinct_words_approx(spark: SparkSession, data_dir: str, work:
     )
 
 
-def feed_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def feed_word_counts(
+    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """``word, cnt`` over the distinct lines of the feed so far, late lines included."""
-    parts = run_job(spark, data_dir, "feed_word_counts", lambda s: word_counts(feed_words(s)), COUNTS_SCHEMA, work)
-    return parts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    return run_job(
+        spark, data_dir, "feed_word_counts", lambda s: word_counts(feed_words(s)), COUNTS_SCHEMA, work,
+        lambda parts: add_up(parts, "word"), max_files_per_trigger,
+    )
 
 
 def feed_most_common_words(spark: SparkSession, data_dir: str, work: str | None = None, k: int = 15) -> DataFrame:
     """``rank, word, cnt``: the ``k`` most frequent words of the feed, from the running counts."""
     return top_counts(feed_word_counts(spark, data_dir, work), k)
+
+
+def feed_source_sessions(
+    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``source_id, started_at, ended_at, lines, words``: bursts of lines with no pause of over 30 minutes.
+
+    New lines make sessions of their own, which then merge with the stored ones
+    that they overlap, lengthen or connect.
+    """
+    return run_job(
+        spark, data_dir, "feed_source_sessions", line_sessions, SESSION_SCHEMA, work, merge_sessions, max_files_per_trigger
+    )
+
+
+def feed_unknown_words(
+    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """``word, cnt, sources, first_written``: words of the feed that no text of the corpus holds.
+
+    The table keeps one row per word and source.  Words that the corpus has
+    gained since an earlier call are left out of the result.
+    """
+    texts = read_table(spark, data_dir, "texts")
+    ensure_checkpoint_dir(spark)
+    known = distinct_values(words(spread(texts))).checkpoint()
+
+    def unknown(lines: DataFrame) -> DataFrame:
+        each = feed_words(lines, keep=["source_id", "written_at"]).groupBy("word", "source_id")
+        found = each.agg(F.count(F.lit(1)).alias("cnt"), F.min("written_at").alias("first_written"))
+        return found.join(known, "word", "left_anti").select("word", "source_id", "cnt", "first_written")
+
+    def fold(parts: DataFrame) -> DataFrame:
+        sums = F.sum("cnt").alias("cnt"), F.min("first_written").alias("first_written")
+        return parts.groupBy("word", "source_id").agg(*sums)
+
+    table = run_job(
+        spark, data_dir, "feed_unknown_words", unknown, UNKNOWN_SCHEMA, work, fold, max_files_per_trigger
+    )
+    return table.join(known, "word", "left_anti").groupBy("word").agg(
+        F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("sources"), F.min("first_written").alias("first_written")
+    )
