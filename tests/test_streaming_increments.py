@@ -66,6 +66,7 @@ def test_hourly_windows_over_many_micro_batches(spark, sf_dir, scratch):
     (feed_stream.feed_hourly_vocabulary, feed.FEED_HOURLY_VOCABULARY_SQL),
     (feed_stream.feed_word_counts, feed.FEED_WORD_COUNTS_SQL),
     (feed_stream.feed_most_common_words, feed.FEED_MOST_COMMON_WORDS_SQL),
+    (feed_stream.feed_source_sessions, feed.FEED_SOURCE_SESSIONS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_feed_job_goes_on_with_lines_that_arrive_out_of_order_after_a_stop(spark, sf_dir, scratch, job, sql):
     odd, data_dir, work = sf_dir("odd"), os.path.join(scratch, "data"), os.path.join(scratch, "work")

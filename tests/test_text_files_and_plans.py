@@ -1,8 +1,11 @@
 """Text-file scans with their line positions, and the physical plan of the main count."""
 
 import os
+import re
 
-from wordtally.plans import corpus
+import pytest
+
+from wordtally.plans import approx, associations, corpus, revisions
 from wordtally.plans.textfiles import most_common_words_in_folder, text_lines_in_folder, word_counts_by_file
 from wordtally.sources.textfiles import read_text_lines
 
@@ -79,3 +82,26 @@ def test_most_common_words_plan(spark, sf_dir):
     top = [tuple(r) for r in df.orderBy("rank").collect()]
     assert [r[0] for r in top] == list(range(1, 16))
     assert all(a[2] >= b[2] for a, b in zip(top, top[1:]))
+
+
+@pytest.mark.parametrize("job", [
+    corpus.token_census, corpus.words_per_text, corpus.corpus_line_index, corpus.first_corpus_lines, corpus.text_previews,
+    corpus.top_lexical_tokens, approx.sampled_word_counts, revisions.text_revision_word_changes,
+    associations.word_collocations, associations.text_keywords, associations.search_current_texts,
+], ids=lambda job: job.__name__)
+def test_bodies_are_not_shuffled(spark, sf_dir, scratch, job):
+    """With a table in enough files to keep all cores busy, no exchange carries whole texts."""
+    spark.read.parquet(os.path.join(sf_dir("sf0.001"), "texts.parquet")).repartition(9).write.parquet(f"{scratch}/texts.parquet")
+    for name in ("stop_words", "word_lists"):
+        os.symlink(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), f"{scratch}/{name}.parquet")
+    old = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    try:
+        plan = job(spark, scratch)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", old)
+    exchanges = [part for part in plan.split("\n\n") if re.search(r"^\(\d+\) Exchange", part)]
+    assert "Scan parquet" in plan or "Scan ExistingRDD" in plan
+    assert not [e for e in exchanges if "body#" in e]

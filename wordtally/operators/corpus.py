@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import (
@@ -53,26 +53,33 @@ def distinct_rows(
     return projected.distinct()
 
 
-#: Up to so many rows, which take about 20 MB, the list of rows to leave out is sent to every executor.
+#: A list of up to so many rows, which take about 20 MB, is sent to every executor.
 MAX_SENT_ROWS = 100_000
 
 
+def with_few(table: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``table`` joined with a list that is usually short, so that ``table`` need not be shuffled.
+
+    The list is written and counted first.  If it is short, every executor gets
+    it; otherwise Spark joins it like any table.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
+    few = few.checkpoint()
+    return table.join(F.broadcast(few) if few.count() <= MAX_SENT_ROWS else few, on, how)
+
+
 def last_rows(table: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """``columns`` of one row per ``key``: the last by ``order``, and one of those that are equal in it.
 
     Texts stay where they are.  Only keys, ``order`` and the rows' places in
-    their files are shuffled, to list the rows to leave out.  If there are few,
-    that list is sent to the executors; otherwise Spark joins it like any table.
-    ``table`` must be a Parquet scan.
+    their files are shuffled, to list the rows to leave out.  ``table`` must be a
+    Parquet scan.
     """
-    ensure_checkpoint_dir(table.sparkSession)
     file, row = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     places = table.select(key, F.struct(*order, file, row).alias("_at"))
     last = places.groupBy(key).agg(F.max("_at").alias("_last"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    others = places.join(last, key).where("_at <> _last").select("_at._file", "_at._row").checkpoint()
-    if others.count() <= MAX_SENT_ROWS:
-        others = F.broadcast(others)
-    return table.select(*columns, file, row).join(others, ["_file", "_row"], "left_anti").select(*columns)
+    others = places.join(last, key).where("_at <> _last").select("_at._file", "_at._row")
+    return with_few(table.select(*columns, file, row), others, ["_file", "_row"], "left_anti").select(*columns)
 
 
 def split_text_lines(
@@ -131,15 +138,19 @@ def words(texts: DataFrame, body: str = "body", keep: Sequence[str] = ()) -> Dat
     return texts.select(*keep, F.explode(text_words(body)).alias("word"))
 
 
-def line_stats(texts: DataFrame, body: str = "body", keep: Sequence[str] = ("text_id",)) -> DataFrame:
-    """Per body: ``lines``, ``blank_lines`` (lines cleaning to ''), ``words``.
+def line_figures(body: str = "body") -> dict[str, Column]:
+    """``lines``, ``blank_lines`` (lines cleaning to '') and ``words`` of a body.
 
-    Computed by counting passes over each body, so no line or word rows are
+    Computed by counting passes over the body, so no line or word rows are
     created or shuffled.
     """
-    return texts.select(
-        *keep,
-        line_count(body).alias("lines"),
-        blank_line_count(body).alias("blank_lines"),
-        F.coalesce(F.size(text_words(body)), F.lit(0)).cast("long").alias("words"),
-    )
+    return {
+        "lines": line_count(body),
+        "blank_lines": blank_line_count(body),
+        "words": F.coalesce(F.size(text_words(body)), F.lit(0)).cast("long"),
+    }
+
+
+def line_stats(texts: DataFrame, body: str = "body", keep: Sequence[str] = ("text_id",)) -> DataFrame:
+    """``keep..., lines, blank_lines, words`` per body (see :func:`line_figures`)."""
+    return texts.select(*keep, *(figure.alias(name) for name, figure in line_figures(body).items()))

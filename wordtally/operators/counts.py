@@ -70,6 +70,20 @@ def group_values(
     )
 
 
+def sum_groups(
+    df: DataFrame, key: str | Sequence[str] = "word", value: str = "n", out: str = "cnt"
+) -> DataFrame:
+    """``key..., out``: the 64-bit sum of each key's values, grouped as in :func:`group_values` but without lists.
+
+    A value that a key has many times is multiplied, so a very common key costs
+    one row for each of its different values.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    runs = df.groupBy(*keys, F.col(value).cast("long").alias(value)).agg(F.count(F.lit(1)).alias("_times"))
+    total = F.coalesce(F.sum(F.col(value) * F.col("_times")), F.lit(0)).cast("long")
+    return runs.groupBy(*keys).agg(total.alias(out))
+
+
 def sum_grouped(df: DataFrame, values: str = "ns", out: str = "cnt", keep_list: bool = False) -> DataFrame:
     """Add ``out``, the 64-bit sum of a list column (0 for an empty list)."""
     summed = df.withColumn(out, F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import marked_words
+from wordtally.operators.corpus import with_few
+from wordtally.work import ensure_checkpoint_dir
 
 
 def word_positions(texts: DataFrame, body: str = "body") -> DataFrame:
@@ -37,67 +39,38 @@ def pair_counts(texts: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def _frequent(phrases: DataFrame, least: int) -> DataFrame:
-    """Rows whose phrase (``length, id``) stands in at least ``least`` places.  All places of a phrase must be there."""
-    often = phrases.groupBy("length", "id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least)
-    return phrases.join(often.drop("_n"), ["length", "id"], "left_semi")
-
-
-def _joined(left: str, right: str) -> F.Column:
-    return F.md5(F.concat_ws(" ", left, right))
+def _often(phrases: DataFrame, least: int) -> DataFrame:
+    """``phrase``, for those that stand in at least ``least`` places."""
+    return phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least).select("phrase")
 
 
 def longest_repeated_phrases(texts: DataFrame, least: int = 10, body: str = "body") -> DataFrame:
     """``phrase, words, cnt``: phrases of two or more words standing in ``least`` places, but in no longer such phrase.
 
-    Phrases grow by doubling: repeated phrases of 1, 2, 4, 8 ... words are made of
-    two neighbouring ones of half the length.  With these as pieces, each place
-    finds the longest repeated phrase that starts there, longest piece first.  So
-    the number of steps grows with the logarithm of the longest phrase, and each
-    step only handles places where a phrase still goes on.  Phrases are compared
-    by MD5 hashes of their words.
+    Phrases grow by one word at a time.  A phrase can only be repeated if it is
+    without its last word, and without its first.  So each step joins the places
+    that are left with the ones right after them, and few are left after the
+    first steps.  A phrase is among the longest if no longer one covers any of
+    its places.
     """
+    ensure_checkpoint_dir(texts.sparkSession)
     pairs = word_positions(texts, body).where("next_word IS NOT NULL")
-    pairs = _frequent(pairs.withColumns({"length": F.lit(2), "id": _joined("word", "next_word")}), least).checkpoint()
-    single = pairs.select("text_id", "at", F.col("word").alias("id")).union(
-        pairs.select("text_id", F.col("at") + 1, "next_word")
-    )
-    pieces = [single.distinct().checkpoint(), pairs.select("text_id", "at", "id")]
-    while not pieces[-1].isEmpty():
-        half, size = pieces[-1], 2 ** len(pieces)
-        second = half.select("text_id", (F.col("at") - size // 2).alias("at"), F.col("id").alias("_id"))
-        longer = half.join(second, ["text_id", "at"]).select("text_id", "at", F.lit(size).alias("length"), _joined("id", "_id").alias("id"))
-        pieces.append(_frequent(longer, least).select("text_id", "at", "id").checkpoint())
-
-    # Every place with the longest phrase found so far, and all phrases tried there with success.
-    none = F.array().cast("array<struct<length:int,id:string>>")
-    places = pieces[1].select("text_id", "at", F.lit(0).alias("length"), F.lit("").alias("id"), none.alias("tried"))
-    for step in reversed(range(len(pieces) - 1)):
-        piece = pieces[step].select("text_id", F.col("at").alias("_end"), F.col("id").alias("_id"))
-        ends = places.withColumn("_end", F.col("at") + F.col("length"))
-        longer = ends.join(piece, ["text_id", "_end"]).select(
-            "text_id", "at", (F.col("length") + 2**step).alias("length"), _joined("id", "_id").alias("id")
-        )
-        grown = _frequent(longer, least).select("text_id", "at", F.struct("length", "id").alias("_new"))
-        places = places.join(grown, ["text_id", "at"], "left").select(
+    pairs = pairs.select("text_id", "at", F.concat_ws(" ", "word", "next_word").alias("phrase"))
+    words = 2
+    places = with_few(pairs, _often(pairs, least), "phrase", "left_semi").checkpoint()
+    longest = places.select("phrase", F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("cnt")).limit(0)
+    while not places.isEmpty():
+        after = places.select("text_id", (F.col("at") - 1).alias("at"), F.col("phrase").alias("_next"))
+        grown = places.join(after, ["text_id", "at"]).select(
             "text_id",
             "at",
-            F.coalesce("_new.length", "length").alias("length"),
-            F.coalesce("_new.id", "id").alias("id"),
-            F.when(F.col("_new").isNull(), F.col("tried")).otherwise(F.array_append("tried", F.col("_new"))).alias("tried"),
-        ).checkpoint()
-
-    # A phrase lies within a longer one if it goes on, or if one place earlier a longer one starts.
-    before = places.select("text_id", (F.col("at") + 1).alias("at"), F.col("length").alias("_before"))
-    phrases = places.join(before, ["text_id", "at"], "left").select(
-        "text_id", "at", F.greatest("length", F.coalesce("_before", F.lit(0))).alias("_longest"), F.explode("tried").alias("_p")
-    )
-    longest = phrases.groupBy("_p").agg(
-        F.count(F.lit(1)).alias("cnt"), F.max("_longest").alias("_longest"), F.min(F.struct("text_id", "at")).alias("_first")
-    ).where("_longest <= _p.length AND _p.length >= 2")
-    spelled = longest.select(
-        "_first", F.col("_p.length").cast("long").alias("words"), "cnt", "_first.text_id",
-        F.posexplode(F.sequence(F.col("_first.at"), F.col("_first.at") + F.col("_p.length") - 1)).alias("_k", "at"),
-    ).join(pieces[0], ["text_id", "at"])
-    letters = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_k", "id"))), lambda w: w["id"]), " ")
-    return spelled.groupBy("_first", "words", "cnt").agg(letters.alias("phrase")).select("phrase", "words", "cnt")
+            F.concat_ws(" ", "phrase", F.substring_index("_next", " ", -1)).alias("phrase"),
+        )
+        grown = grown.join(_often(grown, least), "phrase", "left_semi").checkpoint()
+        covered = grown.select("text_id", F.explode(F.array("at", F.col("at") + 1)).alias("at"), F.lit(1).alias("_covered"))
+        own = places.join(covered.distinct(), ["text_id", "at"], "left").groupBy("phrase").agg(
+            F.count(F.lit(1)).alias("cnt"), F.count("_covered").alias("_covered")
+        )
+        found = own.where("_covered = 0").select("phrase", F.lit(words).cast("long").alias("words"), "cnt")
+        longest, places, words = longest.union(found).checkpoint(), grown, words + 1
+    return longest

@@ -18,7 +18,7 @@ from wordtally.operators.corpus import distinct_rows, split_text_lines, words
 from wordtally.operators.counts import word_counts
 from wordtally.operators.ranking import top_counts
 from wordtally.operators.sketches import quantile_rows
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, spread
 from wordtally.work import work_partitions
 
 # Relative standard deviation of the distinct-count sketches; 1% keeps the
@@ -81,12 +81,14 @@ def sampled_word_counts(
     """``word, sample_cnt, cnt_estimate``: word counts from a sample of lines.
 
     A hash of text, line number and ``seed`` keeps each corpus line with
-    probability ``fraction``, so every run and every retried task keeps the same; ``cnt_estimate`` scales the sample count by ``1 / fraction``,
-    an unbiased estimate of the true count.
+    probability ``fraction``, so every run and every retried task keeps the
+    same.  Copies of a text are merged after that, as copies of the lines kept.
+    ``cnt_estimate`` scales the sample count by ``1 / fraction``, an unbiased
+    estimate of the true count.
     """
-    texts = distinct_rows(read_table(spark, data_dir, "texts"), "text_id", ["body"], work_partitions(spark))
+    texts = spread(read_table(spark, data_dir, "texts"))
     chance = F.pmod(F.xxhash64(F.lit(seed), "text_id", "line_no"), F.lit(1_000_000)) / 1_000_000
-    lines = split_text_lines(texts).where(chance < fraction)
+    lines = split_text_lines(texts).where(chance < fraction).distinct()
     toks = lines.select(F.explode(tokenize(clean_line("line"))).alias("word")).where(F.col("word") != "")
     counts = word_counts(toks, out="sample_cnt")
     return counts.withColumn("cnt_estimate", F.col("sample_cnt") / F.lit(float(fraction)))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import (
+    blank_line_count,
     clean_line,
     extract_runs as extract_runs_expr,
     label_line,
@@ -27,7 +28,7 @@ from wordtally.operators.corpus import (
     distinct_rows,
     drop_empty,
     first_lines,
-    line_stats,
+    line_figures,
     split_text_lines as split_lines_of,
     tokenize_lines as tokens_of,
     words,
@@ -40,8 +41,10 @@ from wordtally.operators.ranking import (
     top_counts,
     top_counts_per_group,
     top_k,
+    top_lexical,
 )
 from wordtally.sources.tables import read_table, spread
+from wordtally.streaming.storage import VersionedTable
 from wordtally.work import job_dir, work_partitions
 
 TOP_K = 15
@@ -85,6 +88,12 @@ def _texts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return distinct_rows(texts, "text_id", columns or ("body",), work_partitions(spark))
 
 
+def _figures_per_text(spark: SparkSession, data_dir: str, **figures: F.Column) -> DataFrame:
+    """``text_id`` with figures taken from each body where it lies.  Copies of a text agree in them, so ``max`` merges copies."""
+    rows = spread(read_table(spark, data_dir, "texts")).select("text_id", *(f.alias(name) for name, f in figures.items()))
+    return rows.groupBy("text_id").agg(*(F.max(name).alias(name) for name in figures))
+
+
 def _corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(words(_texts(spark, data_dir)))
 
@@ -113,13 +122,16 @@ CORPUS_WORD_COUNTS_SQL = CORPUS_CTES + "SELECT word, cnt FROM counts"
 def corpus_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """``word, cnt``: the whole frequency table, written as a Parquet table.
 
-    ``output`` must not exist yet (default: a new folder under the session's
-    checkpoint folder); nothing is overwritten.  Returns the table as read
-    back from it.
+    ``output`` (default: a new folder under the session's checkpoint folder) is a
+    :class:`wordtally.streaming.storage.VersionedTable`.  Each run adds a snapshot
+    that replaces the earlier result for readers; nothing is deleted.  Returns
+    the table as read back from it.
     """
-    target = output or job_dir(spark, "corpus_word_counts")
-    _corpus_counts(spark, data_dir).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    table = VersionedTable(output or job_dir(spark, "corpus_word_counts"))
+    newest = table.latest()
+    version = 0 if newest is None else newest + 1
+    table.write(_corpus_counts(spark, data_dir), version)
+    return table.read(spark, version)
 
 
 FREQUENCY_VALUES_SQL = CORPUS_CTES + "SELECT cnt FROM counts"
@@ -458,7 +470,7 @@ def token_census(spark: SparkSession, data_dir: str) -> DataFrame:
     line has none, so every figure comes from per-body array sizes in one
     aggregate, without creating line or token rows.
     """
-    stats = line_stats(_texts(spark, data_dir))
+    stats = _figures_per_text(spark, data_dir, **line_figures("body"))
     zero = F.lit(0).cast("long")
     return stats.agg(
         F.count(F.lit(1)).cast("long").alias("texts"),
@@ -482,19 +494,10 @@ FROM t
 def words_per_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """``text_id, lines, blank_lines, words, distinct_words`` per distinct text.
 
-    Line and word totals come from array sizes inside each row; the distinct
-    count uses ``array_distinct`` on the body's own words, so nothing is
-    shuffled after the de-duplication of copies.
+    All figures come from array sizes inside each row; only they are shuffled.
     """
-    texts = _texts(spark, data_dir)
-    stats = line_stats(texts, keep=["text_id", "body"])
-    return stats.select(
-        "text_id",
-        "lines",
-        "blank_lines",
-        "words",
-        F.coalesce(F.size(F.array_distinct(text_words("body"))), F.lit(0)).cast("long").alias("distinct_words"),
-    )
+    different = F.coalesce(F.size(F.array_distinct(text_words("body"))), F.lit(0)).cast("long")
+    return _figures_per_text(spark, data_dir, **line_figures("body"), distinct_words=different)
 
 
 TOP_LEXICAL_TOKENS_SQL = CORPUS_CTES + """
@@ -506,15 +509,13 @@ FROM tokens ORDER BY token DESC LIMIT 5
 def top_lexical_tokens(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """``pos, token``: the ``k`` greatest tokens in binary order, duplicates kept.
 
-    Words come from the single-pass tokenizer; the empty token (one per blank
-    cleaned line) sorts lowest, so each text adds at most ``k`` of them.
+    Each body gives its own ``k`` greatest: words first, then the empty tokens of
+    its blank lines, which sort lowest.  Copies of a text are merged after that.
     """
-    texts = _texts(spark, data_dir)
-    ws = words(texts).select(F.col("word").alias("token"))
-    blanks = line_stats(texts).select(
-        F.explode(F.array_repeat(F.lit(""), F.least(F.col("blank_lines"), F.lit(k)).cast("int"))).alias("token")
-    )
-    return top_k(ws.unionByName(blanks), k, [F.col("token").desc()], out="pos").select("pos", "token")
+    blanks = F.array_repeat(F.lit(""), F.least(blank_line_count("body"), F.lit(k)).cast("int"))
+    own = F.slice(F.concat(F.sort_array(text_words("body"), asc=False), blanks), 1, k)
+    texts = spread(read_table(spark, data_dir, "texts")).select("text_id", own.alias("own"))
+    return top_lexical(texts.distinct().select(F.explode("own").alias("token")), k)
 
 
 # ------------------------------------------------------------ ordered lines
@@ -525,6 +526,12 @@ SELECT text_id, line_no::BIGINT AS line_no,
 """
 
 
+def _line_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``text_id, n, start``: each text's number of lines, and the number of lines in all texts before it."""
+    per_text = _figures_per_text(spark, data_dir, n=line_count("body"))
+    return prefix_offsets(per_text, "text_id", "n", out="start").select("text_id", "n", "start")
+
+
 def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``text_id, line_no, line, idx`` with the global gap-free line index.
 
@@ -537,8 +544,7 @@ def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     each numbered ``start + line_no`` where it is created.
     """
     raw = read_table(spark, data_dir, "texts")
-    per_text = raw.groupBy("text_id").agg(F.max(line_count("body")).cast("long").alias("n"))
-    starts = prefix_offsets(per_text, "text_id", "n", out="start").select("text_id", "start")
+    starts = _line_starts(spark, data_dir).select("text_id", "start")
     texts = distinct_rows(raw, "text_id", ["body"], work_partitions(spark))
     placed = texts.join(starts.hint("shuffle_hash"), "text_id")
     lines = split_lines_of(placed, keep=("text_id", "start"))
@@ -546,8 +552,14 @@ def _indexed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``text_id, line_no, idx``: global 0-based line index in (text_id, line_no) order."""
-    return _indexed_lines(spark, data_dir).select("text_id", "line_no", "idx")
+    """``text_id, line_no, idx``: global 0-based line index in (text_id, line_no) order.
+
+    Texts are only counted: the number of lines before a text, and its own
+    number of lines, give all of its indexes.
+    """
+    starts = _line_starts(spark, data_dir).where("n > 0")
+    numbered = starts.select("text_id", "start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("line_no"))
+    return numbered.select("text_id", "line_no", (F.col("start") + F.col("line_no")).alias("idx"))
 
 
 LABELLED_CORPUS_LINES_SQL = CORPUS_CTES + """
@@ -569,13 +581,18 @@ FROM clean ORDER BY text_id, line_no LIMIT 15
 """
 
 
+def _first_lines(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    """``text_id, line_no, line``: the first ``n`` lines of every text; copies of a text are merged as such lines."""
+    return first_lines(spread(read_table(spark, data_dir, "texts")), n).distinct()
+
+
 def first_corpus_lines(spark: SparkSession, data_dir: str, n: int = TOP_K) -> DataFrame:
     """``idx, line``: the first ``n`` cleaned lines of the corpus in corpus order.
 
     No global index is needed: each body contributes at most its first ``n``
     lines and a top-n by (text_id, line_no) keeps ``n`` rows per task.
     """
-    head = first_lines(_texts(spark, data_dir), n)
+    head = _first_lines(spark, data_dir, n)
     order = [F.col("text_id").asc(), F.col("line_no").asc()]
     best = top_k(head, n, order, out="idx")
     return best.select((F.col("idx") - 1).alias("idx"), clean_line("line").alias("line"))
@@ -589,6 +606,6 @@ FROM clean WHERE line_no < 15
 
 def text_previews(spark: SparkSession, data_dir: str, n: int = TOP_K) -> DataFrame:
     """``text_id, idx, line, label``: the first ``n`` cleaned lines of every text."""
-    head = first_lines(_texts(spark, data_dir), n)
+    head = _first_lines(spark, data_dir, n)
     clean = head.select("text_id", F.col("line_no").alias("idx"), clean_line("line").alias("line"))
     return clean.withColumn("label", label_line("idx", "line"))

@@ -210,9 +210,7 @@ FROM numbered GROUP BY source_id, session
 
 FEED_UNKNOWN_WORDS_SQL = FEED_CTES + r"""
 , corpus AS (
-  SELECT DISTINCT unnest(regexp_split_to_array(lower(regexp_replace(body, '[^A-Za-z0-9 
-]+', '', 'g')), '[ 
-]+')) AS word
+  SELECT DISTINCT unnest(regexp_split_to_array(lower(regexp_replace(body, '[^A-Za-z0-9 \r\n]+', '', 'g')), '[ \r\n]+')) AS word
   FROM texts
 )
 SELECT word, count(*)::BIGINT AS cnt, count(DISTINCT source_id)::BIGINT AS sources, min(written_at) AS first_written

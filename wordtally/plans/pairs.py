@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators.counts import group_values, sum_by_key, sum_grouped
+from wordtally.operators.counts import group_values, sum_by_key, sum_groups
 from wordtally.operators.pairs import batch_totals, first_deliveries, with_file_order
 from wordtally.operators.ranking import top_counts
 from wordtally.sources.tables import read_table
@@ -46,12 +46,12 @@ GROUPED_PAIR_SUMS_SQL = SUM_PAIRS_BY_WORD_SQL
 
 
 def grouped_pair_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``word, cnt``: each word's gathered list of partial counts, summed.
+    """``word, cnt``: the sum of each word's group of partial counts.
 
-    Same result as :func:`sum_pairs_by_word`, reached through the gathered
-    lists of :func:`group_pair_values`.
+    Same result as :func:`sum_pairs_by_word`, reached through the different
+    values of each group and how often they occur.
     """
-    return sum_grouped(group_values(_pairs(spark, data_dir), "word", "n"), "ns", "cnt")
+    return sum_groups(_pairs(spark, data_dir), "word", "n")
 
 
 MERGED_PAIRS_CTE = """

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import utc_day
-from wordtally.operators.corpus import distinct_rows, words
+from wordtally.operators.corpus import distinct_rows, last_rows, with_few, words
 from wordtally.operators.counts import word_counts
 from wordtally.plans.corpus import CORPUS_CTES
 from wordtally.sources.tables import TEXTS, read_table
-from wordtally.work import job_dir, work_partitions
+from wordtally.work import job_dir
 
 CURRENT_ROW = "SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY path ORDER BY loaded_at DESC, text_id DESC) = 1"
 DEDUP_ROW = "SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY text_id) = 1"
@@ -80,19 +80,16 @@ def text_revision_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last two loads of each path are picked from one row per load
     (``path, text_id, loaded_at`` only) with a top-2 window that Spark limits
-    per task before shuffling.  Only those texts' bodies are then counted,
-    per (path, word), and the two sides are compared with a full outer join.
+    per task before shuffling.  Only those texts are then read and counted, per
+    (path, word), and the two sides are compared with a full outer join.
     """
-    texts = distinct_rows(
-        read_table(spark, data_dir, "texts"), "text_id", ["path", "loaded_at", "body"], work_partitions(spark)
-    )
-    loads = texts.select("path", "text_id", "loaded_at")
+    texts = read_table(spark, data_dir, "texts")
     order = Window.partitionBy("path").orderBy(F.col("loaded_at").desc(), F.col("text_id").desc())
+    loads = texts.select("path", "text_id", "loaded_at").distinct()
     last_two = loads.withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= 2)
     multi = last_two.groupBy("path").agg(F.max("rn").alias("n")).where(F.col("n") >= 2).select("path")
     picked = last_two.join(multi, "path", "left_semi").select("text_id", "rn")
-    # Hash the small side per partition so the bodies are never sorted for the join.
-    chosen = texts.join(picked.hint("shuffle_hash"), "text_id")
+    chosen = with_few(last_rows(texts, "text_id", ["text_id", "path", "body"]), picked, "text_id")
     counts = word_counts(words(chosen, keep=["path", "rn"]), by=["path", "rn"])
     new = counts.where(F.col("rn") == 1).select("path", "word", F.col("cnt").alias("new_cnt"))
     old = counts.where(F.col("rn") == 2).select("path", "word", F.col("cnt").alias("old_cnt"))
