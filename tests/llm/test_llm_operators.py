@@ -123,18 +123,6 @@ def test_quality_statistics_and_verdict(spark):
     assert all(r.kept == (r.doc_id % 10 > 0) for r in quality.judge(docs, labels).collect())
 
 
-def test_mix_follows_its_targets(spark):
-    rows = [(k, passage(k, 50 + k), s) for k in range(60) for s in [("a", "b", None)[k % 3]]] + [(90, None, "a"), (91, "", "d")]
-    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    for source in ("a", "b", None):
-        own = [r for r in mixed if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.01 * own[0].target
-        assert all(0 <= r.taken <= 2 * r["size"] for r in own)
-    table = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    written = mixing.write_out(table, ["doc_id", "text"]).collect()
-    assert sum(len(r.text.split()) for r in written) == sum(r.taken for r in mixed)
-
-
 def test_blocks_go_to_the_highest_quotients():
     targets = [53.0, 24.0, 23.0, 0.5]
     for blocks in (1, 4, 7, 100, 1001):

@@ -3,28 +3,37 @@
 The mix is dealt out in blocks of equally many words.  Sainte-Laguë
 apportionment gives every source a whole number of blocks: the next block goes
 to the source with the highest quotient of target and twice its blocks plus one.
-Each source's documents are put in a seeded random order, cut into shards, and
-the source's blocks are taken from the start of that order, going round again
-where the quota is larger than the source.
+In the same way, each source's blocks are dealt out to its shards.
+
+A shard holds its documents in a seeded order, as a ring of words cut into
+blocks.  The seed also draws the block to begin with.  From the document there
+on, the shard's quota of blocks is taken, going round again where it is larger
+than the shard.  So at most one document of a source and shard is cut.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.arrays import SPACE, runs, text_slices
-from wordtally.llm.tables import read, with_length
-from wordtally.work import work_partitions
+from wordtally.llm.tables import read, stored, with_length
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2
+#: Words in a block.  Sources miss their targets by half a block at most, apart from what the limit on repeats takes.
+BLOCK = 64
+#: Shards of each source.  Other numbers of shards or words in a block give other mixes.
+SHARDS = 64
+SEED = 7
+ADDED = ["size", "source_size", "target", "taken"]
 
 
 def capped_shares(weights: list[float], total: float, caps: list[float]) -> list[float]:
@@ -62,12 +71,75 @@ def apportion(targets: list[float], blocks: int) -> list[int]:
     return quota
 
 
+class Quota(NamedTuple):
+    """What the mix takes of one shard: ``words`` in all, of a ``length`` of words there are."""
+
+    of_source: str | None
+    of_shard: int
+    length: int
+    source_size: int
+    target: float
+    words: int
+
+
+def quotas(
+    lengths: dict[tuple[str | None, int], int], weights: tuple[float, ...], share: float, most_repeats: int, block: int
+) -> list[Quota]:
+    """Quotas for all shards, by source and shard, from their numbers of words."""
+    shards: dict[str | None, list[int]] = {}
+    for source, shard in sorted(lengths, key=lambda k: (k[0] is None, k)):
+        shards.setdefault(source, []).append(shard)
+    sizes = [sum(lengths[source, k] for k in own) for source, own in shards.items()]
+    targets = capped_shares(
+        [weights[k % len(weights)] for k in range(len(sizes))], share * sum(sizes), [most_repeats * n for n in sizes]
+    )
+    blocks, plan = apportion(targets, round(sum(targets) / block)), []
+    for (source, own), size, target, won in zip(shards.items(), sizes, targets, blocks, strict=True):
+        whole = target >= most_repeats * size  # then nothing is left to choose
+        for k, q in zip(own, apportion([lengths[source, k] for k in own], won), strict=True):
+            n = lengths[source, k]
+            plan.append(Quota(source, k, n, size, float(target), most_repeats * n if whole else min(q * block, most_repeats * n)))
+    return plan
+
+
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
+    """``source, size, order`` of each document: its words, and its place in the seeded order."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return documents.select("source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"), F.struct("*").alias("row"))
+
+
+def _taken(
+    sized: DataFrame, weights: tuple[float, ...], share: float, most_repeats: int, seed: int, shards: int, block: int
+) -> DataFrame:
+    """Add ``source_size, target, taken`` to ``source, size, order, row``."""
+    spark = sized.sparkSession
+    placed = sized.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+    lengths = {(r.source, r.shard): r.n for r in placed.groupBy("source", "shard").agg(F.sum("size").alias("n")).collect()}
+    types = "of_source string, of_shard int, length long, source_size long, target double, words long"
+    plan = spark.createDataFrame(quotas(lengths, weights, share, most_repeats, block), types)
+    own = Window.partitionBy("source", "shard")
+    upto = F.sum("size").over(own.orderBy("order", "size", "row").rowsBetween(Window.unboundedPreceding, 0))
+    blocks = F.greatest(F.ceil(F.col("length") / block), F.lit(1))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), blocks) * block
+    return (
+        placed.withColumn("at", upto - F.col("size"))
+        .join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
+        .withColumn("first", F.max(F.when(F.col("at") <= drawn, F.col("at"))).over(own))
+        .withColumn("on", F.when(F.col("length") > 0, F.pmod(F.col("at") - F.col("first"), F.greatest("length", F.lit(1)))))
+        .withColumn("rounds", F.expr("if(length > 0, words div length, 0)"))
+        .withColumn("taken", F.expr("size * rounds + greatest(0, least(size, words - rounds * length - on))"))
+        .select("row", "size", "source_size", "target", F.when(F.col("size") > 0, F.col("taken")).otherwise(0).alias("taken"))
+    )
+
+
 def mix(
     documents: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
     share: float = SHARE,
     most_repeats: int = MOST_REPEATS,
-    seed: int = 7,
+    seed: int = SEED,
+    shards: int = SHARDS,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Add to each of ``documents (doc_id, text, source)`` how many of its words the mix takes.
 
@@ -76,79 +148,49 @@ def mix(
     times its size, and the rest is shared again.  Added columns, which replace
     columns of those names: ``size`` (words), ``source_size``, ``target`` and
     ``taken`` (words, repeats counted).  NULL and empty texts have size 0 and
-    nothing taken.  Equal rows may swap places; else every run takes the same.
-    The driver holds one row for each source.
+    nothing taken.  Every run takes the same, on any cluster; only rows that are
+    equal in all columns may swap places.  An empty table gives no rows.  The
+    driver holds one row for each source and shard.
     """
-    spark = documents.sparkSession
-    added = ["size", "source_size", "target", "taken"]
-    sized = documents.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    totals = sorted(sized.groupBy("source").agg(F.sum("size").alias("n")).collect(), key=lambda r: (r.source is None, r.source))
-    if not totals:
-        return sized.selectExpr("*", "size as source_size", "cast(size as double) as target", "size as taken")
-    sizes = [r.n for r in totals]
-    targets = capped_shares(
-        [weights[k % len(weights)] for k in range(len(sizes))], share * sum(sizes), [most_repeats * n for n in sizes]
-    )
-    # small enough for the smallest source, so that rounding to whole blocks hardly shows
-    block = max(1, min(1024, int(min((t for t in targets if t > 0), default=1)) // 200))
-    quota = apportion(targets, round(sum(targets) / block))
-    plan = spark.createDataFrame(
-        [
-            (r.source, r.n, float(t), min(q * block, most_repeats * r.n))
-            for r, t, q in zip(totals, targets, quota, strict=True)
-        ],
-        "from_source string, source_size long, target double, quota long",
-    )
-
-    shards = work_partitions(spark)
-    placed = sized.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("_shard", F.pmod("_order", F.lit(shards)))
-    before = Window.partitionBy("from_source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        placed.groupBy(F.col("source").alias("from_source"), F.col("_shard").alias("shard"))
-        .agg(F.sum("size").alias("words"))
-        .withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .join(plan.withColumnRenamed("from_source", "named"), F.col("from_source").eqNullSafe(F.col("named")))
-    )
-    within = Window.partitionBy("source", "_shard").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    taken = "size * (quota div source_size) + greatest(0, least(size, quota % source_size - _at))"
-    return (
-        placed.withColumn("_upto", F.sum("size").over(within))
-        .join(starts, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("_shard") == F.col("shard")))
-        .withColumn("_at", F.expr("start + _upto - size"))
-        .withColumn("taken", F.expr(f"if(source_size = 0, 0L, {taken})"))
-        .select(*sized.columns, "source_size", "target", "taken")
-    )
+    mixed = _taken(_sized(documents, seed), weights, share, most_repeats, seed, shards, block)
+    return mixed.select(*(F.col("row")[c].alias(c) for c in documents.columns if c not in ADDED), *ADDED)
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each text behind its first ``_part`` words, and drop that column."""
+    """From ``row`` and ``part``: the rows' own columns, each text cut behind its first ``part`` words."""
     for batch in batches:
-        part, cut = batch["_part"].to_pylist(), []
-        for texts in text_slices(batch["text"], limit=1):
+        rows, part, cut = batch["row"], batch["part"].to_pylist(), []
+        names, columns = [f.name for f in rows.type], rows.flatten()
+        at = names.index("text")
+        for texts in text_slices(columns[at], limit=1):
             end = runs(~SPACE[texts.data], texts.offsets)[1][part[texts.first] - 1]
             cut.append(texts.data[:end].tobytes().decode())
-        at = batch.schema.get_field_index("text")
-        whole = batch.set_column(at, batch.schema.field(at), pa.array(cut, batch.schema.field(at).type))
-        yield whole.select([c for c in whole.schema.names if c != "_part"])
+        columns[at] = pa.array(cut, columns[at].type)
+        yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def write_out(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself, from the result of :func:`mix`: a row for each time that a document is taken.
+def write_out(documents: DataFrame) -> DataFrame:
+    """The mix itself: a row of ``documents`` for each time that it is taken, with its own columns only.
 
-    Where the quota ends inside a document, its last copy holds the beginning only.
+    Where a quota ends inside a document, its last copy holds the beginning only.
     """
-    some = mixed.where("taken > 0")
-    whole = some.withColumn("_copy", F.explode(F.expr("array_repeat(0, cast(taken div size as int))"))).select(columns)
-    partly = some.where("taken % size > 0").select(*columns, F.expr("taken % size").alias("_part"))
-    return whole.union(partly.mapInArrow(_beginnings, whole.schema))
+    mixed = _taken(_sized(documents, SEED), WEIGHTS, SHARE, MOST_REPEATS, SEED, SHARDS, BLOCK)
+    copies = F.concat(
+        F.expr("array_repeat(cast(0 as long), cast(taken div size as int))"), F.expr("filter(array(taken % size), x -> x > 0)")
+    )
+    taken = mixed.where("taken > 0").select("row", F.explode(copies).alias("part"))
+    whole = taken.where("part = 0").select("row.*")
+    return whole.union(taken.where("part > 0").mapInArrow(_beginnings, whole.schema))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus takes."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mix(documents).select("doc_id", "size", "source_size", "target", "taken")
+    narrow = _sized(documents, SEED).withColumn("row", F.struct("row.doc_id"))  # words are counted once, then texts are no longer read
+    mixed = _taken(stored(narrow, "mixing"), WEIGHTS, SHARE, MOST_REPEATS, SEED, SHARDS, BLOCK)
+    return mixed.select("row.doc_id", *ADDED)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: documents are left out, kept or repeated as their source's quota has it."""
-    return with_length(write_out(mix(documents), documents.columns))
+    return with_length(write_out(documents))
