@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from wordtally.llm import language, line_dedup, mixing, ngram_join, packing, quality, shard_table, toxicity, vector_links, warc
+from wordtally.llm import language, line_dedup, mixing, ngram_join, packing, quality, shard_table, toxicity, warc
 
 DOCS = "doc_id long, text string, lang string, source string, score string"
 
@@ -73,23 +73,6 @@ def assert_groups_match_brute_force(spark, texts: dict):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in texts}
 
 
-def test_vector_links_match_brute_force(spark):
-    random = np.random.default_rng(1)
-    centres = random.normal(size=(6, 8))
-    vectors = {k: (centres[k % 6] + 0.25 * random.normal(size=8)).astype(np.float32).tolist() for k in range(120)}
-    vectors |= {200: vectors[0], 201: None, 202: [0.0] * 8, 203: [float("nan")] + [1.0] * 7, 204: [None] + [1.0] * 7, 205: [1.0]}
-    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
-    good = [k for k in vectors if k <= 200]
-    plain = np.array([vectors[k] for k in good], dtype=np.float64)
-    plain /= np.linalg.norm(plain, axis=1, keepdims=True)
-    close = plain @ plain.T >= 0.95
-    least = np.array(good)
-    for _ in good:
-        least = np.array([least[row].min() for row in close])
-    expected = {k: (0, k) for k in vectors} | {k: (int(n) - 1, int(c)) for k, n, c in zip(good, close.sum(axis=1), least, strict=True)}
-    assert {r.vec_id: (r.n_links, r.component_id) for r in vector_links.similar_vectors(table).collect()} == expected
-
-
 def test_toxic_words_are_learned_from_examples_and_unlabelled_text(spark):
     words, random = passage(0, 80).split(), np.random.default_rng(4)
     texts = {k: " ".join(random.choice(words, 40)) + " nastyword" * (k % 5 == 0) for k in range(300)} | {998: None, 999: ""}

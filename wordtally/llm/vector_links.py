@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from wordtally.llm.links import components
 from wordtally.llm.tables import read
@@ -31,7 +32,9 @@ _TREE = "tree_of int, ids binary, copies binary, vectors binary, nodes binary, c
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, computed so that neither very large nor very small numbers are lost."""
     vectors = vectors.astype(np.float64)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -64,9 +67,9 @@ def build(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tree:
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, kind: type):
         self.ids, self.copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies"))
-        self.vectors = unit(np.frombuffer(row["vectors"], np.float32).reshape(len(self.ids), -1))
+        self.vectors = unit(np.frombuffer(row["vectors"], kind).reshape(len(self.ids), -1))
         self.single = self.vectors.astype(np.float32)
         nodes = np.frombuffer(row["nodes"]).reshape(-1, 5)
         self.begin, self.end, self.child, self.last = nodes[:, [0, 1, 3, 4]].astype(np.int64).T
@@ -105,10 +108,10 @@ def join(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found)
 
 
-def _link(cosine: float, sides: list[dict]) -> pa.RecordBatch:
+def _link(cosine: float, kind: type, sides: list[dict]) -> pa.RecordBatch:
     """Links of one pair of blocks: for each vector how many, and the smallest id that links of this pair reach."""
-    a = Tree(sides[0])
-    b = Tree(sides[1]) if len(sides) > 1 else a
+    a = Tree(sides[0], kind)
+    b = Tree(sides[1], kind) if len(sides) > 1 else a
     found = join(a, b, cosine)
     n = len(a.ids)
     ids = np.r_[a.ids, b.ids] if b is not a else a.ids
@@ -147,8 +150,9 @@ def _link(cosine: float, sides: list[dict]) -> pa.RecordBatch:
     return pa.record_batch({"id": pa.array(ids[linked]), "links": pa.array(count[linked]), "least": pa.array(least[linked])})
 
 
-def _plain(vectors: pa.Array, n: int) -> np.ndarray:
-    return np.asarray(vectors.flatten()).astype(np.float32).reshape(n, -1)
+def _plain(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as a matrix."""
+    return np.asarray(vectors.flatten()).reshape(len(vectors), -1)
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -156,34 +160,48 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id that links reach) and ``kept`` (its own
-    component's smallest).  Vectors that are NULL, zero, hold NULL, NaN or infinity,
-    or are not of the commonest length, link with nothing.  Equal vectors are
-    compared once.  The driver and every task hold one pivot for each 4096 vectors.
+    component's smallest).  Vectors link with others of their own length only.
+    Those that are NULL, zero, or hold NULL, NaN or infinity link with nothing.
+    Equal vectors are compared once.  Rows that share an id count as vectors of
+    their own; other columns are ignored; an empty table gives no rows.  The
+    driver and every task hold about one pivot for each 4096 vectors, and one more
+    for each length.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
+    number = vectors.schema["embedding"].dataType.elementType
+    kind = np.float32 if isinstance(number, FloatType) else np.float64
+    held = "array<float>" if kind is np.float32 else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(held).alias("embedding"))
     fine = F.expr(
         "vec_id is not null and exists(embedding, x -> x <> 0) and "
-        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))"
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    )
+    distinct = vectors.where(fine).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+
+    length = F.size("embedding")
+    drawn = distinct.where(F.pmod(F.xxhash64("id", length), F.lit(BLOCK)) == 0).select("id", "embedding")
+    firsts = distinct.groupBy(length.alias("size")).agg(F.min(F.struct("id", "embedding")).alias("first")).select("first.*")
+    chosen = sorted(drawn.union(firsts).distinct().collect(), key=lambda r: (len(r.embedding), r.id))
+    by_length: dict[int, list[int]] = {}
+    for k, r in enumerate(chosen):
+        by_length.setdefault(len(r.embedding), []).append(k)
+    pivots = spark.sparkContext.broadcast(
+        {n: (np.array(own), unit(np.array([chosen[k].embedding for k in own]))) for n, own in by_length.items()}
     )
-    sizes = vectors.where(fine).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return vectors.selectExpr("vec_id", "0L as n_links", "vec_id as component_id", "true as kept")
-    usable = vectors.where(fine & (F.size("embedding") == sizes["size"]))
-    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-
-    blocks = -(-distinct.count() // BLOCK)
-    pivots = distinct.orderBy(F.xxhash64("id"), "id").limit(blocks).select("embedding").collect()
-    pivots = spark.sparkContext.broadcast(unit(np.array([r.embedding for r in pivots])))
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector's cell: the nearest pivot of its length."""
         for batch in batches:
-            if len(batch):
-                cell = (unit(_plain(batch["embedding"], len(batch))) @ pivots.value.T).argmax(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32))], names=[*batch.schema.names, "cell"])
-
-    placed = distinct.select("id", "copies", "embedding").mapInArrow(nearest, "id long, copies long, embedding array<float>, cell int").checkpoint()
+            lengths = np.asarray(batch["embedding"].value_lengths())
+            cell = np.zeros(len(batch), np.int32)
+            for n in np.unique(lengths):
+                own = np.flatnonzero(lengths == n)
+                numbers, at = pivots.value[n]
+                cell[own] = numbers[(unit(_plain(batch["embedding"].take(pa.array(own)))) @ at.T).argmax(axis=1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], names=[*batch.schema.names, "cell"])
+
+    placed = distinct.select("id", "copies", "embedding").mapInArrow(nearest, f"id long, copies long, embedding {held}, cell int").checkpoint()
     # a crowded cell makes several blocks
     first, parts = 0, []
     for r in placed.groupBy("cell").count().orderBy("cell").collect():
@@ -194,7 +212,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def tree(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("id")
-        plain = _plain(table["embedding"].combine_chunks(), len(table))
+        plain = _plain(table["embedding"].combine_chunks())
         order, nodes = build(unit(plain))
         row = {
             "tree_of": table["tree_of"][0].as_py(), "ids": np.asarray(table["id"])[order].tobytes(),
@@ -205,25 +223,30 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return pa.table({k: pa.array([v], t) for (k, v), t in zip(row.items(), kinds, strict=True)})
 
     trees = blocked.groupBy("tree_of").applyInArrow(tree, _TREE).checkpoint()
-    roots = trees.select("tree_of", "centre", "radius").orderBy("tree_of").collect()
+    roots: dict[int, list] = {}
+    for r in trees.select("tree_of", "centre", "radius").orderBy("tree_of").collect():
+        roots.setdefault(len(r.centre), []).append(r)
     roots = spark.sparkContext.broadcast(
-        (np.array([r.tree_of for r in roots]), np.array([np.frombuffer(r.centre) for r in roots]), np.array([r.radius for r in roots]))
+        {
+            size: (np.array([r.tree_of for r in own]), np.array([np.frombuffer(r.centre) for r in own]), np.array([r.radius for r in own]))
+            for size, own in roots.items()
+        }
     )
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A copy of each tree for every tree near enough to hold a link."""
-        number, centre, radius = roots.value
+        """A copy of each tree for every tree of vectors of its length that is near enough to hold a link."""
         for batch in batches:
             for k in range(len(batch)):
                 own = batch.slice(k, 1)
-                apart = np.linalg.norm(centre - np.frombuffer(own["centre"][0].as_py()), axis=1)
-                me = own["tree_of"][0].as_py()
+                here, me = own["centre"][0].as_py(), own["tree_of"][0].as_py()
+                number, centre, radius = roots.value[len(here)]
+                apart = np.linalg.norm(centre - np.frombuffer(here), axis=1)
                 for other in number[apart <= np.sqrt(2 - 2 * cosine) + radius + own["radius"][0].as_py() + ROOM].tolist():
                     pair = {"low": pa.array([min(me, other)], pa.int32()), "high": pa.array([max(me, other)], pa.int32())}
                     yield pa.RecordBatch.from_arrays([*own.columns, *pair.values()], names=[*own.schema.names, *pair])
 
     def link(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_link(cosine, table.sort_by("tree_of").to_pylist())])
+        return pa.Table.from_batches([_link(cosine, kind, table.sort_by("tree_of").to_pylist())])
 
     links = (
         trees.mapInArrow(partners, f"{_TREE}, low int, high int").groupBy("low", "high")
