@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from wordtally.llm.arrays import SPACE, U64, PrefixHash, Texts, runs, text_slices
-from wordtally.llm.tables import read, with_columns, with_fields, with_length
+from wordtally.llm.tables import free_name, read, with_columns, with_fields, with_length
 from wordtally.work import ensure_checkpoint_dir
 
 MIN_WORDS = 51
@@ -35,6 +35,16 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, end, first
 
 
+def _apart(opens: np.ndarray, closes: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which chunks are enough where a line repeats many times: equal chunks that start line by line need not overlap."""
+    if not len(key):
+        return np.zeros(0, dtype=bool)
+    goes_on = np.r_[False, (key[1:] == key[:-1]) & (opens[1:] == opens[:-1] + 1)]
+    at = np.arange(len(key))
+    since = at - np.maximum.accumulate(np.where(goes_on, 0, at))
+    return (since % (closes - opens + 1) == 0) | ~np.r_[goes_on[1:], False]
+
+
 def _chunks(min_words: int, every: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch["text"]):
@@ -52,7 +62,7 @@ def _chunks(min_words: int, every: int, batches: Iterator[pa.RecordBatch]) -> It
             )
             opens, closes = pairs[:, 0], pairs[:, 1]
             key = PrefixHash(hashes)(opens, closes + 1)
-            chosen = key % U64(every) == 0
+            chosen = (key % U64(every) == 0) & _apart(opens, closes, key)
             opens, closes, key = opens[chosen], closes[chosen], key[chosen]
             of = row[opens]
             yield pa.record_batch(
@@ -76,7 +86,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield with_columns(kept, passage=pa.array(found, pa.string()))
 
 
-def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _removal(out: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
         for text, claims in zip(batch["text"].to_pylist(), batch["_claims"].to_pylist(), strict=True):
@@ -93,14 +103,16 @@ def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = batch.schema.get_field_index("text")
         kept = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
         kept = kept.select([c for c in kept.schema.names if c != "_claims"])
-        yield with_columns(kept, removed_lines=pa.array(removed, pa.list_(pa.int64())))
+        yield with_columns(kept, **{out: pa.array(removed, pa.list_(pa.int64()))})
 
 
-def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, every: int = 1) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, min_words: int = MIN_WORDS, every: int = 1, out: str = "removed_lines"
+) -> DataFrame:
     """``documents`` with ``text`` freed of passages that a document of smaller id holds too.
 
     A passage is a run of whole lines of at least ``min_words`` words.  Repeats
-    within one document stay.  ``removed_lines`` lists the zero-based lines that
+    within one document stay.  ``out`` lists the zero-based lines that
     went (a column of that name is replaced).  A text that is a copy of another
     one ends up empty.  NULL texts, short texts and rows without an id are
     returned as they are; rows that share an id count as one document.
@@ -109,7 +121,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, e
     multiple of it.  At 1, no repeated passage is missed; at n, only passages
     that hold many chunks are sure to be found.
     """
-    documents = documents.drop("removed_lines")
+    documents = documents.drop(out)
     chunks = (
         documents.where("doc_id is not null and text is not null")
         .select("doc_id", "text")
@@ -150,7 +162,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, e
     return (
         documents.join(found, "doc_id", "left")
         .select(*columns, "_claims")
-        .mapInArrow(_removal, with_fields(documents.schema, removed_lines=ArrayType(LongType())))
+        .mapInArrow(lambda b: _removal(out, b), with_fields(documents.schema, **{out: ArrayType(LongType())}))
     )
 
 
@@ -166,6 +178,7 @@ def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents without repeated passages; a document of which nothing is left goes."""
     ensure_checkpoint_dir(spark)
-    cleaned = remove_repeated_passages(documents)
-    emptied = (F.size("removed_lines") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    out = free_name(documents, "removed_lines")
+    cleaned = remove_repeated_passages(documents, out=out)
+    emptied = (F.size(out) > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     return with_length(cleaned.where(~emptied).select(documents.columns))

@@ -25,6 +25,25 @@ def with_fields(schema: StructType, **types: DataType) -> StructType:
     return StructType([*schema.fields, *(StructField(name, kind) for name, kind in types.items())])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the like, for a new column of ``df`` that replaces none of its own."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def lowest_hashes(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The rows with the lowest hashes of ``key``: somewhat more than ``limit`` of them, however many there are.
+
+    Put in front of a sorted limit, it gives the same rows, but keeps each task
+    from sending ``limit`` rows of its own.
+    """
+    share = min(1.0, 1.2 * limit / max(1, rows.count()) + 1e-9)
+    highest = min(2**63 - 1, int(-(2**63) + share * 2**64))
+    return rows.where(F.xxhash64(key) <= highest)
+
+
 def with_length(documents: DataFrame) -> DataFrame:
     """``documents`` with ``n_chars``, if there is such a column, brought in line with a changed text."""
     if "n_chars" not in documents.columns:

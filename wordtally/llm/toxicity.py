@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wordtally.llm.arrays import LETTER, U64, PrefixHash, Texts, rows_of, runs, text_slices
-from wordtally.llm.tables import read, with_columns, with_fields
+from wordtally.llm.tables import free_name, read, with_columns, with_fields
 
 BITS = 20
 PREFIXES = range(3, 10)
@@ -157,27 +157,28 @@ def train(documents: DataFrame, labels: DataFrame, max_positive: int = 2000, max
     return fit([x[1:] for x in read_back if x[0]], [x[1:] for x in read_back if not x[0]], prior)
 
 
-def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, to every row of ``documents``; whole texts are read.
+def score(documents: DataFrame, model: ToxicityModel, out: str = "score") -> DataFrame:
+    """Add ``out``, a score from 0 to 1, to every row of ``documents``; whole texts are read.
 
     A column of that name is replaced.  A NULL or empty text gets the score of a
-    text without any known feature.
+    text without any known feature.  Very long texts are read in one piece, and
+    repeated rows get equal scores.  An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.slots, model.weights, model.bias))
-    kept = documents.drop("score")
+    kept = documents.drop(out)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, weights, bias = shared.value
         for batch in batches:
-            out = np.zeros(len(batch))
+            total = np.zeros(len(batch))
             for texts in text_slices(pc.utf8_lower(batch["text"])):
                 words, found = _features(texts)
                 found[slots[found] == 0] = 0
                 row, feature, value = _counts(words, found)
-                out[texts.first : texts.last] = np.bincount(row, weights[slots[feature]] * value, len(words))
-            yield with_columns(batch, score=pa.array(_sigmoid(out + bias)))
+                total[texts.first : texts.last] = np.bincount(row, weights[slots[feature]] * value, len(words))
+            yield with_columns(batch, **{out: pa.array(_sigmoid(total + bias))})
 
-    return kept.mapInArrow(scores, with_fields(kept.schema, score=DoubleType()))
+    return kept.mapInArrow(scores, with_fields(kept.schema, **{out: DoubleType()}))
 
 
 def _held_out() -> F.Column:
@@ -207,4 +208,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents scored below the threshold, unchanged."""
-    return score(documents, _trained(spark, documents, data_dir)).where(F.col("score") < THRESHOLD).select(documents.columns)
+    out = free_name(documents, "score")
+    return score(documents, _trained(spark, documents, data_dir), out).where(F.col(out) < THRESHOLD).select(documents.columns)
