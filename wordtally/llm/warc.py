@@ -41,7 +41,8 @@ _CHUNKS = (
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+    """Where tasks read and write.  Spark's names for S3 are translated; a scheme that Arrow does not know is an error."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri)))
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
