@@ -31,11 +31,12 @@ def test_current_revisions_over_many_micro_batches(spark, sf_dir, scratch):
     data_dir = os.path.join(scratch, "data")
     _split_table(os.path.join(odd, "texts.parquet"), os.path.join(data_dir, "texts.parquet"), parts=4, seed=7)
     work = os.path.join(scratch, "work")
-    tables = texts_stream.run_current_revisions(spark, data_dir, work, max_files_per_trigger=1)
-    assert len(tables.counts.versions()) == 4
+    counts = texts_stream.current_corpus_word_counts(spark, data_dir, work, max_files_per_trigger=1)
+    loads = texts_stream.current_texts(spark, data_dir, work + "-loads", max_files_per_trigger=1)
+    assert texts_stream.LoadTables(work).contents.read(spark).select("epoch").distinct().count() == 4
     con = duck(odd)
-    assert_same(tables.counts.read(spark, schema=texts_stream.COUNTS_SCHEMA), con, revisions.CURRENT_CORPUS_WORD_COUNTS_SQL)
-    assert_same(tables.current.read(spark, schema=texts_stream.CURRENT_SCHEMA), con, revisions.CURRENT_TEXTS_SQL)
+    assert_same(counts, con, revisions.CURRENT_CORPUS_WORD_COUNTS_SQL)
+    assert_same(loads, con, revisions.CURRENT_TEXTS_SQL)
 
 
 def _split_in_order(src: str, folder: str, parts: int) -> None:

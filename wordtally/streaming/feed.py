@@ -6,7 +6,7 @@ in whatever order lines arrive and wherever the job is stopped and started.
 * **Copies.**  Each micro-batch records the ids of the lines it took in a
   log.  Later micro-batches leave those lines out.  Copies of a line share
   ``received_at``, so a micro-batch reads only the part of the log that its
-  own arrival times span.
+  own arrival times span: a few small files, and some row groups of a large one.
 * **Results add up.**  A micro-batch adds what its new lines bring: rows,
   counts, sessions or sketches.  Tables of counts and sessions are current after
   every micro-batch; their parts are folded together now and then.
@@ -117,7 +117,7 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def take_new_lines(seen: EpochLog, batch: DataFrame, epoch: int) -> DataFrame:
+def take_new_lines(seen: FoldedTable, batch: DataFrame, epoch: int) -> DataFrame:
     """One row per line of ``batch`` that no earlier micro-batch has taken."""
     spark = batch.sparkSession
     arrival = F.unix_micros("received_at")
@@ -137,7 +137,7 @@ def start_job(
     What ``add`` writes must follow from the new lines and from what earlier
     micro-batches wrote.  Then one that is replayed after a stop changes nothing.
     """
-    seen = EpochLog(f"{folder}/seen", SEEN_SCHEMA)
+    seen = FoldedTable(f"{folder}/seen", SEEN_SCHEMA, lambda parts: parts, sort=["received_micros"])
 
     def each(batch: DataFrame, epoch: int) -> None:
         fresh = take_new_lines(seen, batch, epoch).persist()

@@ -1,158 +1,128 @@
 """Keep the current revision of every file, and the corpus counts over it, up to date.
 
 Text files are loaded again and again: a new load of a path (a later
-``loaded_at``, then a larger ``text_id``) replaces the earlier one.  The job
-reads ``texts`` as a stream and, per micro-batch ``n``:
-
-1. drops loads already seen (the ``loads`` log holds every applied
-   ``(path, text_id, loaded_at)``), and records the fresh ones;
-2. upserts the *current-files* table by path: load count and current load;
-3. for paths whose current load changed, appends the new load's word counts
-   to the ``contributions`` log and subtracts the replaced load's counts
-   from the corpus counts table.
-
-Every write for micro-batch ``n`` goes to a folder of its own (``epoch=n`` or
-``v=n``) and is computed only from what micro-batches below ``n`` wrote, so
-replaying a micro-batch after a stop rewrites identical results: nothing is
-lost or counted twice.  Text bodies are only read for fresh loads that
-became current; the corpus counts table is rewritten per micro-batch, its
-size bounded by the vocabulary.
+``loaded_at``, then a larger ``text_id``) replaces the earlier one.
+
+* :func:`current_texts` reads no bodies.  A micro-batch adds its loads to a table;
+  each path's newest load and number of loads follow from that.
+* :func:`current_corpus_word_counts` also keeps the words of every load that was
+  current once.  If a micro-batch makes another load current, it adds that load's
+  counts to the corpus counts, and takes off those of the load it replaces.
+
+What a micro-batch writes is computed only from its own rows and from what
+earlier ones wrote.  So replaying it after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wordtally.operators.corpus import distinct_rows, words
 from wordtally.operators.counts import word_counts
-from wordtally.streaming.feed import run_to_end
+from wordtally.streaming.feed import add_up, run_to_end
 from wordtally.streaming.sources import stream_table
-from wordtally.streaming.storage import EpochLog, VersionedTable
-from wordtally.work import job_dir
+from wordtally.streaming.storage import EpochLog, FoldedTable
+from wordtally.work import job_dir, work_partitions
 
-CURRENT_SCHEMA = "path string, text_id long, loaded_at timestamp, loads long"
+LOADS_SCHEMA = "path string, text_id long, loaded_at timestamp"
+CONTENT_SCHEMA = "text_id long, word string, cnt long"
 COUNTS_SCHEMA = "word string, cnt long"
+#: Up to so many replaced loads are looked up by their ids, which skips most of the stored words.
+MAX_LISTED_LOADS = 10_000
 
 
-@dataclass
 class LoadTables:
-    """Folder layout of one current-revision job."""
-
-    root: str
-
-    @property
-    def loads(self) -> EpochLog:
-        return EpochLog(f"{self.root}/loads", "path string, text_id long, loaded_at timestamp")
-
-    @property
-    def contributions(self) -> EpochLog:
-        return EpochLog(f"{self.root}/contributions", "path string, text_id long, word string, cnt long")
-
-    @property
-    def current(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/current")
-
-    @property
-    def counts(self) -> VersionedTable:
-        return VersionedTable(f"{self.root}/counts")
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-
-def _newest(loaded_at: str = "loaded_at", text_id: str = "text_id") -> F.Column:
-    """Orders loads: later ``loaded_at`` first, then larger ``text_id``."""
-    return F.struct(F.col(loaded_at).alias("loaded_at"), F.col(text_id).alias("text_id"))
-
-
-def apply_loads(spark: SparkSession, tables: LoadTables, batch: DataFrame, epoch: int) -> None:
-    """Apply one micro-batch of ``texts`` rows (see the module docstring)."""
-    rows = distinct_rows(batch, "text_id", ["path", "loaded_at", "body"]).persist()
+    """The tables of one job under its folder."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.loads = FoldedTable(f"{self.root}/loads", LOADS_SCHEMA, lambda parts: parts.distinct())
+        self.contents = EpochLog(f"{self.root}/contents", CONTENT_SCHEMA)
+        self.totals = FoldedTable(f"{self.root}/totals", COUNTS_SCHEMA, lambda parts: add_up(parts, "word").where("cnt <> 0"))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """``path, text_id, loaded_at, loads``: each path's current load and its number of loads."""
+        return newest_loads(self.loads.read(spark)).select("path", "text_id", "loaded_at", "loads")
+
+    def counts(self, spark: SparkSession) -> DataFrame:
+        """``word, cnt`` over the current load of every path."""
+        return self.totals.read(spark)
+
+
+def newest_loads(loads: DataFrame) -> DataFrame:
+    """``path, text_id, loaded_at, loads`` from one row per load."""
+    best = F.max(F.struct("loaded_at", "text_id")).alias("best")
+    return loads.groupBy("path").agg(best, F.count(F.lit(1)).alias("loads")).select("path", "best.*", "loads")
+
+
+def apply_loads(tables: LoadTables, batch: DataFrame, epoch: int) -> None:
+    """Add the loads of one micro-batch to the table of loads."""
+    tables.loads.write(batch.select("path", "text_id", "loaded_at").distinct(), epoch)
+
+
+def apply_texts(tables: LoadTables, batch: DataFrame, epoch: int) -> None:
+    """Add the loads of one micro-batch, and bring the corpus counts in line with those that became current."""
+    spark = batch.sparkSession
+    apply_loads(tables, batch, epoch)
+    paths = batch.select("path").distinct()
+    then, now = (
+        newest_loads(tables.loads.read(spark, below).join(paths, "path", "left_semi")).select("path", "text_id")
+        for below in (epoch, epoch + 1)
+    )
+    changed = (
+        now.join(then.withColumnRenamed("text_id", "old_id"), "path", "left")
+        .where(F.col("old_id").isNull() | (F.col("old_id") != F.col("text_id")))
+        .persist()
+    )
+    texts = distinct_rows(batch, "text_id", ["body"], work_partitions(spark)).join(changed.select("text_id"), "text_id", "left_semi")
+    added = word_counts(words(texts, keep=["text_id"]), by=["text_id"]).persist()
     try:
-        known = tables.loads.read(spark, below=epoch).select("text_id")
-        fresh = rows.join(known, "text_id", "left_anti")
-        tables.loads.write(fresh.select("path", "text_id", "loaded_at"), epoch)
-
-        prev_version = tables.current.latest(below=epoch)
-        old = tables.current.read(spark, prev_version, schema=CURRENT_SCHEMA)
-        per_path = fresh.groupBy("path").agg(
-            F.count(F.lit(1)).alias("new_loads"), F.max(_newest()).alias("best")
-        )
-        merged = old.withColumn("prev", _newest()).join(per_path, "path", "full_outer")
-        cur = F.greatest(F.col("prev"), F.col("best"))
-        merged = merged.select(
-            "path",
-            F.col("prev.text_id").alias("old_id"),
-            cur.alias("cur"),
-            (F.coalesce("loads", F.lit(0)) + F.coalesce("new_loads", F.lit(0))).cast("long").alias("loads"),
-        )
-        tables.current.write(
-            merged.select("path", F.col("cur.text_id").alias("text_id"), F.col("cur.loaded_at").alias("loaded_at"), "loads"),
-            epoch,
-        )
-
-        changed = merged.where(
-            F.col("old_id").isNull() | (F.col("old_id") != F.col("cur.text_id"))
-        ).select("path", "old_id", F.col("cur.text_id").alias("new_id"))
-        new_texts = fresh.join(changed.select(F.col("new_id").alias("text_id")), "text_id", "left_semi")
-        added = word_counts(words(new_texts, keep=["path", "text_id"]), by=["path", "text_id"])
-        tables.contributions.write(added.select("path", "text_id", "word", "cnt"), epoch)
-
-        removed = tables.contributions.read(spark, below=epoch).join(
-            changed.select(F.col("old_id").alias("text_id")).where(F.col("text_id").isNotNull()), "text_id", "left_semi"
-        )
-        delta = (
-            added.select("word", "cnt")
-            .unionByName(removed.select("word", (-F.col("cnt")).alias("cnt")))
-            .groupBy("word")
-            .agg(F.sum("cnt").alias("delta"))
-        )
-        old_counts = tables.counts.read(spark, tables.counts.latest(below=epoch), schema=COUNTS_SCHEMA)
-        counts = old_counts.join(delta, "word", "full_outer").select(
-            "word", (F.coalesce("cnt", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("cnt")
-        )
-        tables.counts.write(counts.where(F.col("cnt") > 0), epoch)
+        tables.contents.write(added.sortWithinPartitions("text_id"), epoch)
+        replaced = changed.where(F.col("old_id").isNotNull()).select(F.col("old_id").alias("text_id"))
+        removed = tables.contents.read(spark, below=epoch)
+        listed = [r.text_id for r in replaced.limit(MAX_LISTED_LOADS + 1).collect()]
+        if len(listed) <= MAX_LISTED_LOADS:
+            removed = removed.where(F.col("text_id").isin(listed))
+        else:
+            removed = removed.join(replaced, "text_id", "left_semi")
+        change = added.select("word", "cnt").unionByName(removed.select("word", (-F.col("cnt")).alias("cnt")))
+        tables.totals.write(add_up(change, "word"), epoch)
     finally:
-        rows.unpersist()
+        added.unpersist()
+        changed.unpersist()
 
 
-def start_current_revisions(
+def run_revisions(
     spark: SparkSession,
-    texts_stream: DataFrame,
-    tables: LoadTables,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the job over a stream of ``texts`` rows."""
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        apply_loads(spark, tables, batch, epoch)
-
-    writer = texts_stream.writeStream.foreachBatch(each).option("checkpointLocation", tables.checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def run_current_revisions(
-    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+    data_dir: str,
+    name: str,
+    apply: Callable[[LoadTables, DataFrame, int], None],
+    columns: list[str],
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> LoadTables:
-    """Run the job over ``<data_dir>/texts.parquet`` to the end of its input."""
-    tables = LoadTables((work or job_dir(spark, "current_revisions")).rstrip("/"))
-    stream = stream_table(spark, data_dir, "texts", max_files_per_trigger)
-    run_to_end(start_current_revisions(spark, stream, tables))
+    """Call ``apply`` for every micro-batch of ``<data_dir>/texts.parquet``, to the end of its input."""
+    tables = LoadTables(work or job_dir(spark, name))
+    stream = stream_table(spark, data_dir, "texts", max_files_per_trigger).select(columns)
+    writer = stream.writeStream.foreachBatch(lambda batch, epoch: apply(tables, batch, epoch))
+    run_to_end(writer.option("checkpointLocation", f"{tables.root}/checkpoint").trigger(availableNow=True).start())
     return tables
 
 
-def current_texts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def current_texts(
+    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """``path, text_id, loaded_at, loads``: each path's current load and its number of loads."""
-    tables = run_current_revisions(spark, data_dir, work)
-    return tables.current.read(spark, schema=CURRENT_SCHEMA)
+    columns = ["path", "text_id", "loaded_at"]
+    return run_revisions(spark, data_dir, "current_texts", apply_loads, columns, work, max_files_per_trigger).current(spark)
 
 
-def current_corpus_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def current_corpus_word_counts(
+    spark: SparkSession, data_dir: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """``word, cnt`` over the current load of every path, kept up to date by the job."""
-    tables = run_current_revisions(spark, data_dir, work)
-    return tables.counts.read(spark, schema=COUNTS_SCHEMA)
+    columns = ["path", "text_id", "loaded_at", "body"]
+    return run_revisions(spark, data_dir, "current_words", apply_texts, columns, work, max_files_per_trigger).counts(spark)
