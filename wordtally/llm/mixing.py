@@ -109,22 +109,46 @@ def _sized(documents: DataFrame, seed: int) -> DataFrame:
 
 
 def _taken(
-    sized: DataFrame, weights: tuple[float, ...], share: float, most_repeats: int, seed: int, shards: int, block: int
+    sized: DataFrame,
+    sizes: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = SHARE,
+    most_repeats: int = MOST_REPEATS,
+    seed: int = SEED,
+    shards: int = SHARDS,
+    block: int = BLOCK,
 ) -> DataFrame:
-    """Add ``source_size, target, taken`` to ``source, size, order, row``."""
-    spark = sized.sparkSession
-    placed = sized.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
-    lengths = {(r.source, r.shard): r.n for r in placed.groupBy("source", "shard").agg(F.sum("size").alias("n")).collect()}
-    types = "of_source string, of_shard int, length long, source_size long, target double, words long"
-    plan = spark.createDataFrame(quotas(lengths, weights, share, most_repeats, block), types)
-    own = Window.partitionBy("source", "shard")
-    upto = F.sum("size").over(own.orderBy("order", "size", "row").rowsBetween(Window.unboundedPreceding, 0))
+    """Add ``source_size, target, taken`` to ``source, size, order, row``.
+
+    ``sizes`` holds ``source, size, order`` alone, from which all quotas follow.
+    So texts pass through a single running sum.
+    """
+    spark, own = sizes.sparkSession, Window.partitionBy("source", "shard")
+
+    def along(rows: DataFrame, *ties: str) -> DataFrame:
+        """Add ``at``: the words before each document in its shard."""
+        upto = F.sum("size").over(own.orderBy("order", "size", *ties).rowsBetween(Window.unboundedPreceding, 0))
+        shard = F.pmod("order", F.lit(shards)).cast("int")
+        return rows.withColumn("shard", shard).withColumn("at", upto - F.col("size"))
+
+    placed = along(sizes)
+    ends = placed.groupBy("source", "shard").agg(F.sum("size").alias("length"))
     blocks = F.greatest(F.ceil(F.col("length") / block), F.lit(1))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), blocks) * block
+    drawn = ends.select(
+        F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), "length",
+        (F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), blocks) * block).alias("drawn"),
+    )
+    here = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard"))
+    firsts = placed.join(drawn, here).where("at <= drawn").groupBy("source", "shard", "length").agg(F.max("at").alias("first"))
+    found = {(r.source, r.shard): r for r in firsts.collect()}
+    plan = [
+        (*q, found[q.of_source, q.of_shard].first)
+        for q in quotas({k: r.length for k, r in found.items()}, weights, share, most_repeats, block)
+    ]
+    types = "of_source string, of_shard int, length long, source_size long, target double, words long, first long"
     return (
-        placed.withColumn("at", upto - F.col("size"))
-        .join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-        .withColumn("first", F.max(F.when(F.col("at") <= drawn, F.col("at"))).over(own))
+        along(sized, "row")
+        .join(spark.createDataFrame(plan, types), here)
         .withColumn("on", F.when(F.col("length") > 0, F.pmod(F.col("at") - F.col("first"), F.greatest("length", F.lit(1)))))
         .withColumn("rounds", F.expr("if(length > 0, words div length, 0)"))
         .withColumn("taken", F.expr("size * rounds + greatest(0, least(size, words - rounds * length - on))"))
@@ -152,7 +176,8 @@ def mix(
     equal in all columns may swap places.  An empty table gives no rows.  The
     driver holds one row for each source and shard.
     """
-    mixed = _taken(_sized(documents, seed), weights, share, most_repeats, seed, shards, block)
+    sized = _sized(documents, seed)
+    mixed = _taken(sized, stored(sized.drop("row"), "mixing"), weights, share, most_repeats, seed, shards, block)
     return mixed.select(*(F.col("row")[c].alias(c) for c in documents.columns if c not in ADDED), *ADDED)
 
 
@@ -174,7 +199,8 @@ def write_out(documents: DataFrame) -> DataFrame:
 
     Where a quota ends inside a document, its last copy holds the beginning only.
     """
-    mixed = _taken(_sized(documents, SEED), WEIGHTS, SHARE, MOST_REPEATS, SEED, SHARDS, BLOCK)
+    sized = _sized(documents, SEED)
+    mixed = _taken(sized, stored(sized.drop("row"), "mixing"))
     copies = F.concat(
         F.expr("array_repeat(cast(0 as long), cast(taken div size as int))"), F.expr("filter(array(taken % size), x -> x > 0)")
     )
@@ -186,8 +212,9 @@ def write_out(documents: DataFrame) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus takes."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text", "source")
-    narrow = _sized(documents, SEED).withColumn("row", F.struct("row.doc_id"))  # words are counted once, then texts are no longer read
-    mixed = _taken(stored(narrow, "mixing"), WEIGHTS, SHARE, MOST_REPEATS, SEED, SHARDS, BLOCK)
+    # words are counted once, and texts are not read again
+    sizes = stored(_sized(documents, SEED).withColumn("row", F.struct("row.doc_id")), "mixing")
+    mixed = _taken(sizes, sizes)
     return mixed.select("row.doc_id", *ADDED)
 
 
