@@ -30,7 +30,7 @@ from wordtally.work import ensure_checkpoint_dir
 LENGTH = 2048
 TOKENIZER = "word_bpe_49k.json"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 ASCII_LETTER = np.zeros(256, dtype=bool)
 ASCII_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 
