@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from oracle import assert_same, duck
+from wordtally.operators.company import similar_words
 from wordtally.operators.phrases import longest_repeated_phrases
 from wordtally.operators.spelling import spelling_variants
 from wordtally.operators.topics import learn_topics
@@ -58,6 +59,20 @@ def test_spelling_variants_match_brute_force(spark):
     assert len(found) == len(wanted) and set(found) == wanted
 
 
+def test_similar_words_do_not_depend_on_blocks(spark):
+    pick = random.Random(7)
+    rows = [(k, "\n".join(" ".join(pick.choice("abcdefghij") * pick.randint(1, 3) for _ in range(9)) for _ in range(9))) for k in range(30)]
+    rows += [(100, None), (101, ""), (102, "alone\n" * 30), (103, "twin one\n\ntwin two\n" * 20)]
+    texts = spark.createDataFrame(rows, "text_id long, body string")
+    whole, blocks = (
+        {(r.word, r.rank): (r.similar_word, round(r.similarity, 9)) for r in similar_words(texts, 4, entries=n).collect()}
+        for n in (1_000_000, 90)
+    )
+    assert whole == blocks and len(whole) >= 4 * 30
+    assert whole["one", 1] == ("two", 1.0) and not any("alone" in (word, near) for (word, _), (near, _) in whole.items())
+    assert similar_words(texts.limit(0)).count() == similar_words(texts, least=10**6).count() == 0
+
+
 def test_topics_explain_texts_better_than_their_languages_do(spark, sf_dir):
     """Perplexity with each text as its best mix of topics, against one distribution of words per language."""
     import numpy as np
@@ -99,6 +114,7 @@ def test_topics_of_no_texts(spark):
     (associations.word_collocations, associations.WORD_COLLOCATIONS_SQL),
     (associations.text_keywords, associations.TEXT_KEYWORDS_SQL),
     (associations.word_spelling_variants, associations.WORD_SPELLING_VARIANTS_SQL),
+    (associations.similar_words, associations.SIMILAR_WORDS_SQL),
     (associations.search_current_texts, associations.SEARCH_CURRENT_TEXTS_SQL),
     (corpus.collection_hapax_share, corpus.COLLECTION_HAPAX_SHARE_SQL),
     (feed.feed_trending_words, feed.FEED_TRENDING_WORDS_SQL),
