@@ -26,21 +26,24 @@ from wordtally.llm.tables import read, with_columns, with_fields
 WORD_BITS = 18
 TRIPLE_BITS = 16
 AFFIXES = (1, 2, 3, 4)
-#: Words of a training excerpt, and of the runs that longer texts are labelled in.
+#: Words of a training excerpt, and of the runs that are labelled side by side.
 EXCERPT = 24
 RUN = 128
+#: Bytes that are labelled at a time; longer texts are cut between words, and what one piece says is passed on to the others.
+PIECE = 1 << 19
 STEPS = 60
 UNKNOWN = "und"
 
 
 class Words(NamedTuple):
-    """Words of each row; features of each word; features of each byte triple, and the first triple of each word."""
+    """Words of each row; features of each word and each byte triple; each word's first triple, the end of its triples, and its own end."""
 
     per_row: np.ndarray
     features: np.ndarray
     triples: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    stop: np.ndarray
 
 
 def _words(texts: Texts) -> Words:
@@ -54,7 +57,7 @@ def _words(texts: Texts) -> Words:
     features = np.stack([(c * U64(0x9E3779B97F4A7C15) >> U64(64 - WORD_BITS)).astype(np.int32) for c in columns], axis=1)
     wide = np.r_[data, 0, 0].astype(np.uint32)
     triples = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> np.uint32(32 - TRIPLE_BITS)
-    return Words(np.diff(rows_of(start, texts.offsets)), features, triples.astype(np.int32), start, np.maximum(start, end - 2))
+    return Words(np.diff(rows_of(start, texts.offsets)), features, triples.astype(np.int32), start, np.maximum(start, end - 2), end)
 
 
 def _potentials(words: Words, of_word: np.ndarray, of_triple: np.ndarray) -> np.ndarray:
@@ -68,17 +71,25 @@ def _potentials(words: Words, of_word: np.ndarray, of_triple: np.ndarray) -> np.
 
 
 def forward_backward(
-    potentials: np.ndarray, there: np.ndarray, transitions: np.ndarray, expect: bool = False
+    potentials: np.ndarray,
+    there: np.ndarray,
+    transitions: np.ndarray,
+    expect: bool = False,
+    entering: np.ndarray | None = None,
+    leaving: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of each word and, if asked for, the expected number of transitions.
 
     ``potentials`` are (run, word, label); ``there`` marks the words of each run, which come first.
+    ``entering`` and ``leaving`` (run, label) weigh the labels of a run's first and last word by what lies outside it.
     """
-    runs_, length, labels = potentials.shape
+    length, labels = potentials.shape[1:]
     fits = np.exp(potentials - potentials.max(axis=2, keepdims=True))
     moves = np.exp(transitions)
-    forward, backward = np.empty_like(fits), np.ones_like(fits)
-    forward[:, 0] = fits[:, 0] / fits[:, 0].sum(axis=1, keepdims=True)
+    entering, leaving = (np.ones((len(fits), labels)) if x is None else x for x in (entering, leaving))
+    forward, backward = np.empty_like(fits), np.repeat(leaving[:, None], length, axis=1)
+    step = entering * fits[:, 0]
+    forward[:, 0] = step / step.sum(axis=1, keepdims=True)
     for t in range(1, length):
         step = forward[:, t - 1] @ moves * fits[:, t]
         forward[:, t] = step / step.sum(axis=1, keepdims=True)
@@ -86,7 +97,7 @@ def forward_backward(
     for t in range(length - 2, -1, -1):
         ahead = fits[:, t + 1] * backward[:, t + 1]
         step = ahead @ moves.T
-        backward[:, t] = np.where(there[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1.0)
+        backward[:, t] = np.where(there[:, t + 1, None], step / step.sum(axis=1, keepdims=True), leaving)
         if expect:
             pair = forward[:, t, :, None] * moves * ahead[:, None, :]
             pair /= pair.sum(axis=(1, 2), keepdims=True)
@@ -95,6 +106,36 @@ def forward_backward(
     return each / each.sum(axis=2, keepdims=True), expected
 
 
+def _passages(potentials: np.ndarray, there: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each run, how weights of its first word's labels turn into weights of its last word's labels."""
+    fits = np.exp(potentials - potentials.max(axis=2, keepdims=True))
+    out = np.eye(len(moves)) * fits[:, 0, None, :]
+    for t in range(1, fits.shape[1]):
+        step = out @ moves * fits[:, t, None, :]
+        out = np.where(there[:, t, None, None], step / step.sum(axis=(1, 2), keepdims=True), out)
+    return out
+
+
+def _surroundings(
+    passages: np.ndarray, opens: np.ndarray, moves: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the words around each stretch of text say about its first and its last word.
+
+    ``opens`` marks stretches that begin a text; ``before`` and ``after`` hold for the first and the last stretch.
+    """
+    entering, leaving = np.ones((2, len(passages), len(moves)))
+    entering[0], leaving[-1] = before, after
+    for k in range(1, len(passages)):
+        if not opens[k]:
+            step = entering[k - 1] @ passages[k - 1] @ moves
+            entering[k] = step / step.sum()
+    for k in range(len(passages) - 1, 0, -1):
+        if not opens[k]:
+            step = moves @ (passages[k] @ leaving[k])
+            leaving[k - 1] = step / step.sum()
+    return entering, leaving
+
+
 def fit(excerpts: list[tuple[str, int]], labels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Learn word, triple and transition weights from monolingual excerpts put behind one another."""
     order = np.random.default_rng(5).permutation(len(excerpts))
@@ -131,13 +172,13 @@ def fit(excerpts: list[tuple[str, int]], labels: int) -> tuple[np.ndarray, np.nd
     return weights[0].astype(np.float32), weights[1].astype(np.float32), weights[2]
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             words = text.split()
-            at = zlib.crc32(str(doc_id).encode()) % max(1, len(words) - EXCERPT)
-            found.append(" ".join(words[at : at + EXCERPT]))
+            at = zlib.crc32(str(doc_id).encode()) % max(1, len(words) - length)
+            found.append(" ".join(words[at : at + length]))
         yield with_columns(batch.select(["doc_id", "lang"]), excerpt=pa.array(found, pa.string()))
 
 
@@ -146,17 +187,17 @@ class LanguageModel(NamedTuple):
     weights: tuple[np.ndarray, np.ndarray, np.ndarray] | None
 
 
-def train(documents: DataFrame, max_documents: int = 4000) -> LanguageModel:
+def train(documents: DataFrame, max_documents: int = 4000, excerpt_words: int = EXCERPT) -> LanguageModel:
     """Learn from ``documents (doc_id, text, lang)``.
 
-    The model is fitted on one excerpt of each of at most ``max_documents``
-    documents, chosen by a hash of the id.  Rows with a NULL teach nothing.
+    The model is fitted on one excerpt, of ``excerpt_words`` words, of each of at
+    most ``max_documents`` documents, both chosen by a hash of the id.  Rows with a NULL teach nothing.
     """
     known = documents.where("doc_id is not null and text is not null and lang is not null")
     chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     rows = (
         known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(_excerpts, "doc_id long, lang string, excerpt string").collect()
+        .mapInArrow(lambda b: _excerpts(excerpt_words, b), "doc_id long, lang string, excerpt string").collect()
     )
     rows.sort()
     languages = sorted({r.lang for r in rows})
@@ -164,24 +205,121 @@ def train(documents: DataFrame, max_documents: int = 4000) -> LanguageModel:
     return LanguageModel(languages, fit(excerpts, len(languages)) if excerpts else None)
 
 
-def _label(texts: Texts, weights: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """Mean label probabilities of each row's words; 0 for rows without words."""
+class _Runs(NamedTuple):
+    """The words of some rows in runs of equal length: each word's row, run and place in it, and its potentials there."""
+
+    words: Words
+    row: np.ndarray
+    run: np.ndarray
+    place: np.ndarray
+    opens: np.ndarray
+    potentials: np.ndarray
+    there: np.ndarray
+
+
+def _in_runs(texts: Texts, weights: tuple[np.ndarray, np.ndarray, np.ndarray]) -> _Runs:
     words = _words(texts)
-    scores = _potentials(words, weights[0], weights[1])
     row = np.repeat(np.arange(len(words.per_row)), words.per_row)
     place = np.arange(len(row)) - np.repeat(np.cumsum(words.per_row) - words.per_row, words.per_row)
-    run = np.cumsum(place % RUN == 0) - 1
-    labels = scores.shape[1]
-    padded = np.zeros((run[-1] + 1 if len(run) else 0, RUN, labels))
-    there = np.zeros(padded.shape[:2], dtype=bool)
-    padded[run, place % RUN] = scores
+    first = place % RUN == 0
+    run = np.cumsum(first) - 1
+    potentials = np.zeros((np.count_nonzero(first), RUN, len(weights[2])))
+    there = np.zeros(potentials.shape[:2], dtype=bool)
+    potentials[run, place % RUN] = _potentials(words, weights[0], weights[1])
     there[run, place % RUN] = True
-    out = np.zeros((len(words.per_row), labels))
-    if len(run):
-        each = forward_backward(padded, there, weights[2])[0][run, place % RUN]
-        for k in range(labels):
-            out[:, k] = np.bincount(row, each[:, k], len(out))
-    return out / np.maximum(words.per_row, 1)[:, None]
+    return _Runs(words, row, run, place % RUN, place[first] == 0, potentials, there)
+
+
+def _pieces(texts: Texts) -> Iterator[Texts]:
+    """A row of more than ``PIECE`` bytes in pieces that hold words, none of them cut; other rows as they are."""
+    if len(texts.data) <= PIECE or len(texts.offsets) > 2:
+        yield texts
+        return
+    inside, begin = LETTER[texts.data], 0
+    while begin < len(inside):
+        end = min(begin + PIECE, len(inside))
+        if end < len(inside):
+            end += int(np.argmin(inside[end:]))
+            end = len(inside) if inside[end] else end
+        if inside[begin:end].any():
+            yield Texts(texts.first, texts.last, texts.data[begin:end], np.array([0, end - begin]))
+        begin = end
+
+
+def _labelled(
+    texts: Texts, weights: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> Iterator[tuple[Texts, _Runs, np.ndarray]]:
+    """The label probabilities of every word, as if each text were one run, with one piece in memory at a time."""
+    moves = np.exp(weights[2])
+    even = np.ones(len(moves))
+    pieces = list(_pieces(texts))
+    ends = [(even, even)] * len(pieces)
+    if len(pieces) > 1:
+        whole = []
+        for piece in pieces:
+            each = _in_runs(piece, weights)
+            passage = None
+            for step in _passages(each.potentials, each.there, moves):
+                passage = step if passage is None else passage @ moves @ step
+                passage = passage / passage.sum()
+            whole.append(passage)
+        ends = zip(*_surroundings(np.array(whole), np.arange(len(whole)) == 0, moves, even, even), strict=True)
+    for piece, (before, after) in zip(pieces, ends, strict=True):
+        each = _in_runs(piece, weights)
+        if not len(each.run):
+            continue
+        passages = each.potentials[:, 0, :, None]
+        if not each.opens.all():
+            passages = _passages(each.potentials, each.there, moves)
+        entering, leaving = _surroundings(passages, each.opens, moves, before, after)
+        found = forward_backward(each.potentials, each.there, weights[2], entering=entering, leaving=leaving)[0]
+        yield piece, each, found[each.run, each.place]
+
+
+def _label(texts: Texts, weights: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Mean label probabilities of each row's words; 0 for rows without words."""
+    out, count = np.zeros((texts.last - texts.first, len(weights[2]))), np.zeros(texts.last - texts.first)
+    for _, each, found in _labelled(texts, weights):
+        count += each.words.per_row
+        for k in range(out.shape[1]):
+            out[:, k] += np.bincount(each.row, found[:, k], len(out))
+    return out / np.maximum(count, 1)[:, None]
+
+
+def label_words(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of each word of ``documents (doc_id, text)``, for texts that switch languages.
+
+    Returns ``doc_id``, ``word_no`` (from 0), ``word`` in lower case, ``lang`` and
+    ``score``, its probability given the whole text.  Words are runs of letters.
+    NULL texts and texts without letters give no rows, and neither does a model
+    that had nothing to learn from.
+    """
+    schema = "doc_id long, word_no long, word string, lang string, score double"
+    languages, weights = model
+    if weights is None:
+        return documents.sparkSession.createDataFrame([], schema)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(weights))
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(pc.utf8_lower(batch["text"]), limit=PIECE):
+                before = 0  # words in earlier pieces; only a text by itself has several
+                for piece, each, found in _labelled(texts, shared.value):
+                    data, per_row = piece.data.tobytes(), each.words.per_row
+                    number = np.arange(len(found)) - np.repeat(np.cumsum(per_row) - per_row, per_row) + before
+                    spans = zip(each.words.start.tolist(), each.words.stop.tolist(), strict=True)
+                    yield pa.record_batch(
+                        {
+                            "doc_id": batch["doc_id"].take(pa.array(piece.first + each.row)),
+                            "word_no": pa.array(number),
+                            "word": pa.array([data[a:b].decode() for a, b in spans], pa.string()),
+                            "lang": pa.array([languages[k] for k in found.argmax(axis=1)], pa.string()),
+                            "score": pa.array(found.max(axis=1)),
+                        }
+                    )
+                    before += len(found)
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(labelled, schema)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -189,7 +327,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Columns of those names are replaced.  A NULL text or one without a letter is
     ``und``, with score 0, as is every text if the model had nothing to learn from.
-    Texts of more than 128 words are labelled in runs of that many.
+    Texts of any length are labelled as a whole, half a megabyte at a time.  An
+    empty table gives an empty one; rows that share an id are labelled each by itself.
     """
     languages, weights = model
     documents = documents.drop("lang_pred", "score")
@@ -199,7 +338,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [_label(texts, shared.value) for texts in text_slices(pc.utf8_lower(batch["text"]), limit=1 << 19)]
+            each = [_label(texts, shared.value) for texts in text_slices(pc.utf8_lower(batch["text"]), limit=PIECE)]
             each = np.concatenate(each) if each else np.zeros((0, len(languages)))
             names = pa.array([languages[k] for k in each.argmax(axis=1)], pa.string())
             yield with_columns(batch, lang_pred=names, score=pa.array(np.minimum(each.max(axis=1, initial=0), 1.0)))
