@@ -38,6 +38,8 @@ PERCENT = 80
 PARTS = 4
 #: Bytes sent for an n-gram; its fragment stands for the rest of the hash.
 SENT = 5
+#: Bytes of text for each task that holds fragments, which bounds its memory.
+TASK_BYTES = 64 << 20
 #: Sizes within a band differ by at most this factor.
 BAND = 1.05
 
@@ -227,8 +229,9 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    fragments = 4 * work_partitions(spark)
-    tasks = work_partitions(spark)
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(work_partitions(spark), math.ceil(text_bytes / TASK_BYTES))
+    fragments = 4 * tasks
     found = stored(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .mapInArrow(lambda b: _sets(width, fragments, b), _FRAGMENTS)
