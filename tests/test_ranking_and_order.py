@@ -119,3 +119,13 @@ def test_deliveries_run_on_across_files(spark, scratch):
     df = with_file_order(spark.read.schema("batch_id long, word string, n long").parquet(scratch))
     totals = sorted(tuple(r) for r in batch_totals(first_deliveries(df)).collect())
     assert totals == [("cat", 6), ("dog", 1), ("the", 8)]
+
+
+def test_long_lists_of_deliveries_are_not_sent_to_every_executor(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wordtally.operators.corpus.MAX_SENT_ROWS", 0)
+    batches = [1, 1, 2, 2, 1, 1, 3, 2, 2, 4, 4]
+    rows = [(b, f"w{i}", i) for i, b in enumerate(batches)]
+    spark.createDataFrame(rows, "batch_id long, word string, n long").coalesce(1).write.parquet(str(tmp_path / "pairs"))
+    kept = first_deliveries(with_file_order(spark.read.parquet(str(tmp_path / "pairs"))))
+    assert sorted(r.n for r in kept.collect()) == [0, 1, 2, 3, 6, 9, 10]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()

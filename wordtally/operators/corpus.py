@@ -61,11 +61,13 @@ def with_few(table: DataFrame, few: DataFrame, on: str | Sequence[str], how: str
     """``table`` joined with a list that is usually short, so that ``table`` need not be shuffled.
 
     The list is written and counted first.  If it is short, every executor gets
-    it; otherwise Spark joins it like any table.
+    it; otherwise both are shuffled.  That is not left to Spark, whose guess at
+    the size of words taken from compressed texts is far too low: it would send
+    millions of rows through the driver.
     """
     ensure_checkpoint_dir(table.sparkSession)
     few = few.checkpoint()
-    return table.join(F.broadcast(few) if few.count() <= MAX_SENT_ROWS else few, on, how)
+    return table.join(F.broadcast(few) if few.count() <= MAX_SENT_ROWS else few.hint("merge"), on, how)
 
 
 def last_rows(table: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

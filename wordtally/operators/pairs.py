@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.operators.corpus import with_few
 from wordtally.operators.ranking import prefix_offsets
 
 FILE = "_file"
@@ -29,9 +30,7 @@ def _global_rows(df: DataFrame, single_file: bool | None = None) -> DataFrame:
     """Add ``_g``: each row's position in (file path, row) order over all files.
 
     A file's first position is the number of rows in all files with a
-    smaller path: a distributed prefix sum over one row per file.  The join
-    back is left to Spark, which broadcasts the file table at run time when
-    its measured size is small and shuffles it otherwise.  With a single
+    smaller path: a distributed prefix sum over one row per file.  With a single
     input file (``single_file``, or else known from the plan without running
     a job) the row index already is the position.
     """
@@ -41,7 +40,7 @@ def _global_rows(df: DataFrame, single_file: bool | None = None) -> DataFrame:
         return df.withColumn("_g", F.col(ROW))
     files = df.groupBy(FILE).agg(F.count(F.lit(1)).alias("_n"))
     bases = prefix_offsets(files, FILE, "_n", out="_base").select(FILE, "_base")
-    return df.join(bases, FILE).withColumn("_g", F.col("_base") + F.col(ROW)).drop("_base")
+    return with_few(df, bases, FILE).withColumn("_g", F.col("_base") + F.col(ROW)).drop("_base")
 
 
 def first_deliveries(df: DataFrame, batch: str = "batch_id", single_file: bool | None = None) -> DataFrame:
@@ -49,35 +48,20 @@ def first_deliveries(df: DataFrame, batch: str = "batch_id", single_file: bool |
 
     ``df`` must carry ``_file`` and ``_row`` (see :func:`with_file_order`);
     files are taken in path order, so a delivery may run on from the end of
-    one file into the next.  A delivery starts where the previous row belongs
-    to another batch.  This is found with an equi join of the table to itself
-    shifted by one row, which spreads evenly over all tasks whatever the
-    batch sizes; the per-batch bounds that follow have one row per delivery.
-    A batch's first delivery is the span from its first start up to (not
-    including) its second start.  ``single_file`` tells that all rows come
-    from one file, when the caller knows it.
+    one file into the next.  A batch whose rows fill all places from its first
+    to its last was delivered once.  Only the rows of the other batches are
+    joined, with themselves shifted by one place, to find where the first
+    delivery ends; that spreads evenly over all tasks whatever the batch
+    sizes.  The rows after these ends are then left out.  ``single_file`` tells
+    that all rows come from one file, when the caller knows it.
     """
-    placed = _global_rows(df, single_file)
-    prev = placed.select((F.col("_g") + 1).alias("_g"), F.col(batch).alias("_prev"))
-    starts = (
-        placed.select(batch, "_g")
-        .join(prev, "_g", "left")
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(batch)))
-        .select(batch, F.col("_g").alias("_at"))
-    )
-    first = starts.groupBy(batch).agg(F.min("_at").alias("_first"))
-    second = (
-        starts.join(first, batch)
-        .where(F.col("_at") > F.col("_first"))
-        .groupBy(batch)
-        .agg(F.min("_at").alias("_second"))
-    )
-    bounds = first.join(second, batch, "left")
-    return (
-        placed.join(bounds, batch)
-        .where((F.col("_g") >= F.col("_first")) & (F.col("_second").isNull() | (F.col("_g") < F.col("_second"))))
-        .drop("_first", "_second", "_g")
-    )
+    placed = _global_rows(df, single_file).where(F.col(batch).isNotNull())
+    spans = placed.groupBy(batch).agg(F.min("_g").alias("_first"), F.max("_g").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    broken = spans.where("_last - _first >= _n").select(batch)
+    places = with_few(placed.select(batch, "_g"), broken, batch, "left_semi")
+    after = places.select(batch, (F.col("_g") - 1).alias("_g"))
+    ends = places.join(after.hint("merge"), [batch, "_g"], "left_anti").groupBy(batch).agg(F.min("_g").alias("_end"))
+    return with_few(placed, ends, batch, "left").where("_end IS NULL OR _g <= _end").drop("_end", "_g")
 
 
 def batch_totals(pairs: DataFrame, word: str = "word", n: str = "n", out: str = "cnt") -> DataFrame:
