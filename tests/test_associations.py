@@ -122,3 +122,9 @@ def test_topics_of_no_texts(spark):
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_matches_its_sql(spark, sf_dir, folder, job, sql):
     assert_same(job(spark, sf_dir(folder)), duck(sf_dir(folder)), sql)
+
+
+def test_similar_words_are_joined_without_sending_all_words_to_every_executor(spark):
+    texts = spark.createDataFrame([(1, "a b c a b c a b c")], "text_id long, body string")
+    plan = similar_words(texts, least=1)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
