@@ -5,10 +5,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from oracle import assert_same, duck
 from wordtally.operators.company import similar_words
+from wordtally.operators.products import best_products
 from wordtally.operators.phrases import longest_repeated_phrases
 from wordtally.operators.spelling import spelling_variants
 from wordtally.operators.topics import learn_topics
@@ -128,3 +130,24 @@ def test_similar_words_are_joined_without_sending_all_words_to_every_executor(sp
     texts = spark.createDataFrame([(1, "a b c a b c a b c")], "text_id long, body string")
     plan = similar_words(texts, least=1)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
+
+
+def test_best_products_are_those_of_brute_force(spark):
+    random = np.random.default_rng(5)
+    # few features are in most vectors, many in few; some products tie, some round to 0
+    left, right = (random.integers(1, 4, (n, 40)) * (random.random((n, 40)) < np.r_[[0.9] * 4, [0.04] * 36]) for n in (30, 50))
+    right = right * np.where(np.arange(50) % 7, 1.0, 1e-9)[:, None]
+    big = 2**60  # items beyond what a double can tell apart
+    own, others = (
+        spark.createDataFrame(
+            [(i % blocks, big + i, int(f), float(v[f])) for i, v in enumerate(m) for f in np.flatnonzero(v)],
+            "block int, item long, feature long, weight double",
+        )
+        for m, blocks in ((left, 3), (right, 4))
+    )
+    got = {(r.item - big, r.rank): (r.other_item - big, round(r.product, 6)) for r in best_products(own, others, 45, 3, 4).collect()}
+    want = {}
+    for i, products in enumerate(left @ right.T):
+        best = sorted((-round(p, 6), j) for j, p in enumerate(products) if p > 0)[:45]
+        want |= {(i, rank): (j, round(-p, 6)) for rank, (p, j) in enumerate(best, 1)}
+    assert got == want
