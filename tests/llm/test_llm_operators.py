@@ -6,7 +6,9 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from wordtally.llm import language, line_dedup, mixing, ngram_join, packing, quality, shard_table, toxicity, warc
 
@@ -106,6 +108,28 @@ def test_quality_statistics_and_verdict(spark):
     assert all(r.kept == (r.doc_id % 10 > 0) for r in quality.judge(docs, labels).collect())
 
 
+def test_quality_learns_from_every_document(spark):
+    """Each of 30,000 rows widens the range of some tree, and every label counts for the threshold."""
+    value = F.when(F.col("id") % 3000 == 7, F.col("id") * 1e6).otherwise(F.rand(1))
+    feature, split, _ = quality.grow_forest(spark.range(30_000).select(F.col("id").alias("doc_id"), value.alias("rate")))
+    assert feature.max() == 0 and (split.max(axis=1) > 1).sum() == len({r[0] for r in spark.range(7, 30_000, 3000).selectExpr("pmod(xxhash64(id), 100)").collect()})
+    for rows in ([], [(0.5, 1.0)] * 9):
+        plain = quality.grow_forest(spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, a double, b double"))
+        assert plain[0].max() == -1
+    random = np.random.default_rng(4)
+    for high in (4, 10_000):
+        values = random.integers(0, high, 25_000) / high
+        good = random.random(25_000) > values
+        known = spark.createDataFrame(pd.DataFrame({"anomaly": values, "good": good}))
+        each = np.unique(values)
+        order = np.argsort(values)
+        bad = np.r_[0, np.cumsum(~good[order])][np.searchsorted(values[order], each, side="right")]
+        kept = np.searchsorted(values[order], each, side="right")
+        best = int(np.argmin(bad + good.sum() - (kept - bad)))
+        assert quality.calibrate(known) == (each[best] + each[best + 1]) / 2
+    assert quality.calibrate(known.where("good")) == quality.calibrate(known.limit(0)) == 1.0
+
+
 def test_blocks_go_to_the_highest_quotients():
     targets = [53.0, 24.0, 23.0, 0.5]
     for blocks in (1, 4, 7, 100, 1001):

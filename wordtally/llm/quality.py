@@ -12,11 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.arrays import SPACE, U64, PrefixHash, mix, rows_of, runs, text_slices, window_hashes
-from wordtally.llm.tables import lowest_hashes, read
+from wordtally.llm.tables import read
 from wordtally.work import ensure_checkpoint_dir
 
 WINDOW = 8
@@ -109,28 +110,57 @@ def _expected_depth(n: np.ndarray) -> np.ndarray:
     return np.where(n < 2, 0.0, np.where(n < 3, 1.0, 2 * (np.log(np.maximum(n - 1, 1)) + np.euler_gamma) - 2 * (n - 1) / n))
 
 
-def grow_forest(rows: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trees of random splits, each over ``SAMPLE`` of ``rows``: for each tree and node its feature (-1: leaf),
-    split point, and path length.  Node k has the children 2k+1 and 2k+2."""
+def _nodes(rows: np.ndarray, tree: np.ndarray, feature: np.ndarray, split: np.ndarray, depth: int) -> np.ndarray:
+    """The node of its ``tree`` that each row reaches after ``depth`` splits; -1 if it stays in a leaf before that."""
+    node, every = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+    for _ in range(depth):
+        f = np.where(node < 0, -1, feature[tree, node])
+        node = np.where(f < 0, -1, 2 * node + 1 + (rows[every, f] > split[tree, node]))
+    return node
+
+
+def grow_forest(rates: DataFrame, seed: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trees of random splits over all rows of ``rates (doc_id, ...)``: for each tree and node its feature (-1: leaf),
+    split point, and path length as a share of the mean one.  Node k has the children 2k+1 and 2k+2.
+
+    The rows are dealt out to the trees by a hash of their id.  Each row is in one tree, or in as many as it
+    takes for a tree to have about ``SAMPLE`` rows.  All trees grow by one level at a time: tasks find the range
+    and number of the rows in each node, and only these figures are collected.
+    """
     random = np.random.default_rng(seed)
     nodes = 2 ** (DEPTH + 1) - 1
     feature = np.full((TREES, nodes), -1)
     split, length = np.zeros((TREES, nodes)), np.zeros((TREES, nodes))
-
-    def grow(tree: int, node: int, depth: int, part: np.ndarray) -> None:
-        low, high = (part.min(axis=0), part.max(axis=0)) if len(part) else (np.zeros(0), np.zeros(0))
-        varied = np.flatnonzero(low < high)
-        if depth == DEPTH or not len(varied):
-            length[tree, node] = depth + _expected_depth(np.array(float(len(part))))
-            return
-        f = random.choice(varied)
-        at = random.uniform(low[f], high[f])
-        feature[tree, node], split[tree, node] = f, at
-        grow(tree, 2 * node + 1, depth + 1, part[part[:, f] <= at])
-        grow(tree, 2 * node + 2, depth + 1, part[part[:, f] > at])
-
-    for tree in range(TREES):
-        grow(tree, 0, 0, rows[random.choice(len(rows), min(SAMPLE, len(rows)), replace=False)] if len(rows) else rows)
+    copies = int(np.clip(np.ceil(TREES * SAMPLE / max(1, rates.count())), 1, TREES))
+    names = [c for c in rates.columns if c != "doc_id"]
+    dealt = rates.select(F.pmod(F.xxhash64("doc_id"), F.lit(TREES)).cast("int").alias("tree"), *names)
+    ends = [f"{end}_{c}" for end in ("min", "max") for c in names]
+    size = np.ones(TREES)
+
+    for depth in range(DEPTH + 1):
+        shared = rates.sparkSession.sparkContext.broadcast((feature, split))
+
+        def ranges(batches: Iterator[pd.DataFrame], depth: int = depth, shared: Broadcast = shared) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = np.tile(batch[names].to_numpy(), (copies, 1))
+                tree = (batch["tree"].to_numpy() + np.arange(copies)[:, None]).ravel() % TREES
+                found = pd.DataFrame(rows, columns=names).assign(tree=tree, node=_nodes(rows, tree, *shared.value, depth))
+                groups = found[found["node"] >= 0].groupby(["tree", "node"])
+                part = pd.concat([groups.min(), groups.max(), groups.size()], axis=1)
+                yield part.set_axis([*ends, "n"], axis=1).reset_index()
+
+        parts = dealt.mapInPandas(ranges, f"tree long, node long, {', '.join(f'{c} double' for c in ends)}, n long")
+        both = [(F.min if c.startswith("min") else F.max)(c) for c in ends]
+        for tree, node, n, *range_ in sorted(map(tuple, parts.groupBy("tree", "node").agg(F.sum("n"), *both).collect())):
+            low, high = np.reshape(range_, (2, -1))
+            varied = np.flatnonzero(low < high)
+            if not depth:
+                size[tree] = n
+            if depth == DEPTH or not len(varied):
+                length[tree, node] = (depth + _expected_depth(np.array(float(n)))) / max(1.0, _expected_depth(np.array(size[tree])))
+                continue
+            f = random.choice(varied)
+            feature[tree, node], split[tree, node] = f, random.uniform(low[f], high[f])
     return feature, split, length
 
 
@@ -143,44 +173,41 @@ def anomaly(rows: np.ndarray, forest: tuple[np.ndarray, np.ndarray, np.ndarray])
             f = feature[node]
             node = np.where(f < 0, node, 2 * node + 1 + (rows[every, f] > split[node]))
         total += length[node]
-    return 2 ** (-total / TREES / _expected_depth(np.array(float(SAMPLE))))
+    return 2 ** (-total / TREES)
 
 
-def calibrate(values: np.ndarray, good: np.ndarray) -> float:
-    """The anomaly up to which documents are kept: the one that puts the fewest labelled rows on the wrong side.
+def calibrate(known: DataFrame) -> float:
+    """The anomaly up to which documents are kept: the one that puts the fewest rows of ``known (anomaly, good)``
+    on the wrong side.
 
     Halfway to the next value seen.  Without labels of both kinds, everything is kept.
     """
-    if good.all() or not good.any():
+    if known.select("good").distinct().count() < 2:
         return 1.0
-    order = np.argsort(values, kind="stable")
-    values, good = values[order], good[order]
-    wrong = np.cumsum(~good) + good.sum() - np.cumsum(good)  # if the first ones, up to here, are kept
-    last = np.r_[values[1:] > values[:-1], True]
-    best = int(np.flatnonzero(last)[np.argmin(wrong[last])])
-    return float((values[best] + (values[best + 1] if best + 1 < len(values) else 1.0)) / 2)
-
-
-def judge(documents: DataFrame, labels: DataFrame, max_fitted: int = 20_000) -> DataFrame:
+    # if the rows up to a value are kept, each bad one among them is one more on the wrong side, each good one is one less
+    more = known.groupBy("anomaly").agg(F.sum(F.when(F.col("good"), -1).otherwise(1)).alias("more"))
+    more = more.withColumn("range", F.floor(F.col("anomaly") * 1000)).checkpoint()
+    ranges = more.groupBy("range").agg(F.sum("more").alias("whole"))
+    before = F.sum("whole").over(Window.orderBy("range")) - F.col("whole")
+    within = F.sum("more").over(Window.partitionBy("range").orderBy("anomaly"))
+    wrong = more.join(ranges.select("range", before.alias("before")), "range").select((F.col("before") + within).alias("wrong"), "anomaly")
+    best = wrong.agg(F.min(F.struct("wrong", "anomaly"))).first()[0].anomaly
+    after = more.where(F.col("anomaly") > best).agg(F.min("anomaly")).first()[0]
+    return (best + (1.0 if after is None else after)) / 2
+
+
+def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics of every document, with ``anomaly`` and ``kept``.
 
-    The forest is grown from at most ``max_fitted`` documents that pass the fixed
-    rules, and its threshold set by as many of them that ``labels (doc_id,
-    quality)`` mark as good (1) or bad (0); both are chosen by a hash of the id.
-    NULL ids and labels teach nothing.  ``kept`` is false if the fixed rules fail,
-    or if the document is more anomalous than the threshold.
+    The forest is grown from all documents that pass the fixed rules, and its
+    threshold set by all of them that ``labels (doc_id, quality)`` mark as good
+    (1) or bad (0).  NULL ids and labels teach nothing.  ``kept`` is false if the
+    fixed rules fail, or if the document is more anomalous than the threshold.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     counted = statistics(documents).checkpoint()
-    rates = counted.where("not base_failed and doc_id is not null").selectExpr("doc_id", *(f"{v} as {k}" for k, v in RATES.items()))
-
-    def sample(rows: DataFrame, *columns: str) -> np.ndarray:
-        chosen = lowest_hashes(rows, "doc_id", max_fitted).orderBy(F.xxhash64("doc_id"), "doc_id", *columns).limit(max_fitted)
-        return np.array(chosen.select(*columns).collect(), dtype=float).reshape(-1, len(columns))
-
-    forest = grow_forest(sample(rates, *RATES))
-    known = sample(rates.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id"), *RATES, "quality")
-    threshold = calibrate(anomaly(known[:, :-1], forest), known[:, -1] == 1)
+    passed = counted.where("not base_failed and doc_id is not null")
+    forest = grow_forest(passed.selectExpr("doc_id", *(f"{v} as {k}" for k, v in RATES.items())))
     shared = documents.sparkSession.sparkContext.broadcast(forest)
 
     def scores(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -188,9 +215,10 @@ def judge(documents: DataFrame, labels: DataFrame, max_fitted: int = 20_000) ->
             yield pd.Series(anomaly(np.column_stack(batch), shared.value))
 
     value = F.pandas_udf(scores, "double")
-    return counted.withColumn("anomaly", value(*(F.expr(v) for v in RATES.values()))).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold)
-    )
+    scored = counted.withColumn("anomaly", value(*(F.expr(v) for v in RATES.values()))).checkpoint()
+    known = scored.where("not base_failed").join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    threshold = calibrate(known.select("anomaly", (F.col("quality") == 1).alias("good")))
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold))
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
