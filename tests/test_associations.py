@@ -107,6 +107,22 @@ def test_topics_explain_texts_better_than_their_languages_do(spark, sf_dir):
     assert math.exp((by_lang - by_topic) / sum(total.values())) <= 1.5
 
 
+def test_topics_do_not_depend_on_blocks(spark):
+    pick = np.random.default_rng(3)
+    counts = np.where(pick.random((60, 40)) < 0.4, pick.integers(1, 9, (60, 40)), 0)
+    rows = spark.createDataFrame([(int(t), f"w{w}", int(counts[t, w])) for t, w in np.argwhere(counts)], "text_id long, word string, cnt long")
+    starts = {r[0]: r[1] for r in spark.range(60).selectExpr("id", "pmod(xxhash64(id), 3)").collect()}
+    mix = np.array([np.full(3, 0.5 / 3) + 0.5 * (np.arange(3) == starts[t]) for t in range(60)])
+    share = counts[:, :, None] * mix[:, None]
+    for _ in range(4):
+        topics = share.sum(axis=0) / share.sum(axis=(0, 1))
+        fit = topics[None] * share.sum(axis=1)[:, None]
+        share = counts[:, :, None] * fit / fit.sum(axis=2, keepdims=True)
+    for block in (2_000_000, 50):
+        found = learn_topics(rows, 3, passes=4, block=block).collect()
+        assert len(found) == 3 * 40 and all(abs(r.weight - topics[int(r.word[1:]), r.topic]) < 1e-9 for r in found)
+
+
 def test_topics_of_no_texts(spark):
     assert learn_topics(spark.createDataFrame([], "text_id long, word string, cnt long")).count() == 0
 
