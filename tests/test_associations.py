@@ -44,6 +44,15 @@ def test_longest_repeated_phrases_match_brute_force(spark, seed):
     assert longest_repeated_phrases(df, 1000).count() == longest_repeated_phrases(df.limit(0)).count() == 0
 
 
+def test_repeated_phrases_do_not_depend_on_blocks(spark):
+    """Blocks count their own phrases; most of these are repeated only over several blocks."""
+    pick = random.Random(9)
+    bodies = {k: "\n".join(" ".join(pick.choice("abcd") for _ in range(12)) for _ in range(5)) for k in range(30)}
+    df = spark.createDataFrame([*bodies.items(), (99, "... \r\n")], "text_id long, body string")
+    for block in (4_000_000, 20):
+        assert {tuple(r) for r in longest_repeated_phrases(df, 5, block=block).collect()} == repeated_by_brute_force(bodies, 5)
+
+
 def one_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
