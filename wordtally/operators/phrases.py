@@ -121,7 +121,8 @@ def longest_repeated_phrases(texts: DataFrame, least: int = 10, body: str = "bod
     whole = found.where("text IS NOT NULL").select("block", "text")
 
     same = Window.partitionBy("word", "a", "b")
-    place = F.shiftleft(F.col("block").cast("long"), 32) + F.col("at")
+    # in this order, the first places of phrases are spread over all blocks, which write the phrases out in the end
+    place = F.shiftleft(F.col("at").cast("long"), 32) + F.col("block")
     longest = shorter = None
     words = 1
     while True:
